@@ -43,15 +43,6 @@ def _exact_product(a: Column, b: float) -> tuple[Column, Column]:
     return p, e
 
 
-def _compare_exact(p: Column, e: Column, m: Column) -> Column:
-    """Sign of (p + e) - m for an exactly representable m, given p = fl(p + e)."""
-    return (
-        F.when(p > m, F.lit(1))
-        .when(p < m, F.lit(-1))
-        .otherwise(F.when(e > 0, F.lit(1)).when(e < 0, F.lit(-1)).otherwise(F.lit(0)))
-    )
-
-
 def format_fixed(x: Column, digits: int) -> Column:
     """Text of ``x`` with ``digits`` decimals, rounded from the exact binary value (ties to even).
 
@@ -63,18 +54,13 @@ def format_fixed(x: Column, digits: int) -> Column:
     """
     scale = 10**digits
     ax = F.abs(x)
-    r0 = F.rint(ax * F.lit(float(scale)))
+    # t = 2 * 10^d * |x| = p + e exactly.  The answer is the integer nearest to t / 2.  rint(p / 2)
+    # is right unless p is an odd integer (t / 2 sits on a tie in double precision): then the sign
+    # of the exact remainder e decides, and only e == 0 is a true tie (ties go to even).
     p, e = _exact_product(ax, float(2 * scale))
-    above = _compare_exact(p, e, r0 * 2 + 1)
-    below = _compare_exact(p, e, r0 * 2 - 1)
-    r0_even = F.pmod(r0, F.lit(2.0)) == 0
-    r = (
-        F.when(above > 0, r0 + 1)
-        .when(above == 0, F.when(r0_even, r0).otherwise(r0 + 1))
-        .when(below < 0, r0 - 1)
-        .when(below == 0, F.when(r0_even, r0).otherwise(r0 - 1))
-        .otherwise(r0)
-    ).cast("long")
+    half = F.rint(p / 2)
+    on_tie = F.pmod(p, F.lit(2.0)) == 1
+    r = F.when(on_tie & (e > 0), (p + 1) / 2).when(on_tie & (e < 0), (p - 1) / 2).otherwise(half).cast("long")
     if digits > 0:
         body = F.concat(
             (r / F.lit(scale)).cast("long").cast("string"),
@@ -91,7 +77,7 @@ def format_fixed(x: Column, digits: int) -> Column:
         .when(F.isnan(x), F.lit("nan"))
         .when(x == F.lit(INF), F.lit("inf"))
         .when(x == F.lit(-INF), F.lit("-inf"))
-        .when(ax * F.lit(float(scale)) >= F.lit(2.0**52), big)
+        .when(p >= F.lit(2.0**52), big)
         .when(negative, F.concat(F.lit("-"), body))
         .otherwise(body)
     )

@@ -69,3 +69,46 @@ def range_join(
     joined = bucketed.join(exploded, [*keys, "_bucket"], "inner")
     v = F.col(value)
     return joined.filter((lo_c <= v) & (v <= hi_c)).drop("_bucket")
+
+
+def time_bucket(width_micros: int):
+    """Bucket function for timestamps: whole ``width_micros`` steps since the epoch."""
+
+    def bucket(ts: Column) -> Column:
+        m = F.unix_micros(ts)
+        return ((m - F.pmod(m, F.lit(width_micros))) / F.lit(width_micros)).cast("long")
+
+    return bucket
+
+
+def interval_lookup(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    start: str,
+    end: str,
+    width_micros: int,
+    how: str = "inner",
+) -> DataFrame:
+    """Join of ``points`` to ``intervals`` of the same keys with ``start < value <= end``.
+
+    Intervals are bucketed by time (each exploded over the buckets it spans, which is one or two
+    for consecutive bars) and points by their single bucket, so the join key is (keys, bucket)
+    and no point meets intervals outside its bucket.  When the intervals of a key do not overlap,
+    each point matches at most one interval: an as-of lookup without a window over the points.
+    ``how='left'`` keeps points without an interval (interval columns NULL).
+    """
+    bucket = time_bucket(width_micros)
+    exploded = intervals.filter(F.col(start) < F.col(end)).withColumn(
+        "_bucket", F.explode(F.sequence(bucket(F.col(start)), bucket(F.col(end))))
+    )
+    p = points.withColumn("_bucket", bucket(F.col(value))).alias("_p")
+    i = exploded.alias("_i")
+    cond = F.col("_p._bucket") == F.col("_i._bucket")
+    for k in keys:
+        cond = cond & (F.col(f"_p.{k}") == F.col(f"_i.{k}"))
+    cond = cond & (F.col(f"_i.{start}") < F.col(f"_p.{value}")) & (F.col(f"_p.{value}") <= F.col(f"_i.{end}"))
+    joined = p.join(i, cond, how)
+    other = [c for c in intervals.columns if c not in keys]
+    return joined.select("_p.*", *[F.col(f"_i.{c}") for c in other]).drop("_bucket")

@@ -158,9 +158,10 @@ def first_crossing(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
     )
 
 
-def scan_zones(annotated: DataFrame) -> DataFrame:
+def scan_zones(annotated: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per good demand zone with everything the backtest and reports need."""
     return annotated.filter(F.col("is_good")).select(
+        *extra_keys,
         "symbol",
         F.col("ts").alias("zone_ts"),
         "follow_through",
@@ -186,20 +187,26 @@ def backtestable(zones: DataFrame) -> DataFrame:
     )
 
 
-def entries_of(zones: DataFrame, bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
+def entries_of(
+    zones: DataFrame,
+    bars: DataFrame,
+    params: ScanParams = DEFAULT,
+    zone_key: tuple[str, ...] = ("symbol", "zone_ts"),
+    join_keys: tuple[str, ...] = ("symbol",),
+) -> DataFrame:
     """Bars of the zone's symbol whose low lies in [entry_floor_ratio * zone_low, zone_high].
 
-    ``zones``: symbol, zone_ts, zone_low, zone_high.  ``bars``: symbol, ts, low plus any flags.
-    Every bar of the history counts (before, at and after the zone bar).
+    ``zones``: ``zone_key`` columns (including ``join_keys``), zone_low, zone_high.  ``bars``:
+    ``join_keys``, ts, low plus any flags.  Every bar of the history counts (before, at and after
+    the zone bar).
     """
     ranges = zones.select(
-        "symbol",
-        "zone_ts",
+        *zone_key,
         (F.lit(params.entry_floor_ratio) * F.col("zone_low")).alias("_entry_lo"),
         F.col("zone_high").alias("_entry_hi"),
     )
     points = bars.withColumnRenamed("ts", "entry_ts").withColumnRenamed("low", "entry_low")
-    return range_join(points, ranges, ["symbol"], "entry_low", "_entry_lo", "_entry_hi").drop("_entry_lo", "_entry_hi")
+    return range_join(points, ranges, list(join_keys), "entry_low", "_entry_lo", "_entry_hi").drop("_entry_lo", "_entry_hi")
 
 
 def zone_entries(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
@@ -207,20 +214,26 @@ def zone_entries(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
     return entries_of(zones, bars.select("symbol", "ts", "low"), params).select("symbol", "zone_ts", "entry_ts", "entry_low")
 
 
-def score_zones(zones: DataFrame, bars_with_flags: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
+def score_zones(
+    zones: DataFrame,
+    bars_with_flags: DataFrame,
+    params: ScanParams = DEFAULT,
+    zone_key: tuple[str, ...] = ("symbol", "zone_ts"),
+    join_keys: tuple[str, ...] = ("symbol",),
+) -> DataFrame:
     """Entries and bounce counts per zone, rates, likelihood and distance to the current price.
 
-    ``zones``: symbol, zone_ts, zone_low, zone_high, current_price (+ anything else, kept).
+    ``zones``: ``zone_key`` columns, zone_low, zone_high, current_price (+ anything else, kept).
     ``bars_with_flags``: symbol, ts, low, bounced_<short>, bounced_<long>.
     """
     n1, n2 = params.short_horizon, params.long_horizon
-    hits = entries_of(zones.select("symbol", "zone_ts", "zone_low", "zone_high"), bars_with_flags, params)
-    counts = hits.groupBy("symbol", "zone_ts").agg(
+    hits = entries_of(zones.select(*zone_key, "zone_low", "zone_high"), bars_with_flags, params, zone_key, join_keys)
+    counts = hits.groupBy(*zone_key).agg(
         F.count(F.lit(1)).alias("entries"),
         F.count(F.when(F.col(f"bounced_{n1}"), F.lit(1))).alias("bounced_1m"),
         F.count(F.when(F.col(f"bounced_{n2}"), F.lit(1))).alias("bounced_2m"),
     )
-    scored = zones.join(counts, ["symbol", "zone_ts"], "left").fillna(0, ["entries", "bounced_1m", "bounced_2m"])
+    scored = zones.join(counts, list(zone_key), "left").fillna(0, ["entries", "bounced_1m", "bounced_2m"])
     n = F.col("entries")
     rate1 = F.when(n > 0, F.col("bounced_1m") / n * 100).otherwise(F.lit(0.0))
     rate2 = F.when(n > 0, F.col("bounced_2m") / n * 100).otherwise(F.lit(0.0))
@@ -239,12 +252,18 @@ def score_zones(zones: DataFrame, bars_with_flags: DataFrame, params: ScanParams
 
 
 def backtested_zones(bars: DataFrame, params: ScanParams = DEFAULT, interval: str = "1wk") -> DataFrame:
-    """Good zones of the scan with the backtest of the scoreable ones attached (NULL otherwise)."""
+    """Scoreable zones of the scan (followed through, fresh, bounded) with their backtest."""
     annotated = annotate(bars, params, interval)
     zones = scan_zones(annotated)
     flags = with_bounce_flags(bars.select("symbol", "ts", "low", "close"), params).drop("close")
-    scored = score_zones(backtestable(zones), flags, params)
-    return scored
+    return score_zones(backtestable(zones), flags, params)
+
+
+def reported_zones(bars: DataFrame, params: ScanParams = DEFAULT, interval: str = "1wk") -> DataFrame:
+    """Zones a proximity report lists: scored zones with a positive gain and a known distance."""
+    return backtested_zones(bars, params, interval).filter(
+        F.col("gain_pct").isNotNull() & (F.col("gain_pct") > 0) & F.col("pct_from_zone").isNotNull()
+    )
 
 
 def zone_backtest(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:

@@ -78,16 +78,20 @@ def clean_index_symbols_older(index_members: DataFrame, index_catalog: DataFrame
 def _plain_lists(index_catalog: DataFrame, clean_live: DataFrame, fallback: DataFrame) -> DataFrame:
     """Non-composite indexes: the live list when it has rows, else the built-in list."""
     plain = is_composite(index_catalog).filter(~F.col("is_composite")).select("index_key")
-    live = clean_live.join(plain, "index_key", "left_semi").select(
+    live = clean_live.select(
         "index_key", "position", "symbol", F.lit(SOURCE_LIVE).alias("source"), F.lit(1).alias("priority")
     )
-    built_in = fallback.join(plain, "index_key", "left_semi").select(
+    built_in = fallback.select(
         "index_key", "position", "symbol", F.lit(SOURCE_FALLBACK).alias("source"), F.lit(2).alias("priority")
     )
-    both = live.unionByName(built_in)
-    chosen = both.groupBy("index_key").agg(F.min("priority").alias("priority"))
-    return both.join(chosen, ["index_key", "priority"], "inner").select(
-        "index_key", "position", "symbol", "source"
+    # One window per index (a member list, bounded by index size) picks the preferred source.
+    best = F.min("priority").over(Window.partitionBy("index_key"))
+    return (
+        live.unionByName(built_in)
+        .join(plain, "index_key", "left_semi")
+        .withColumn("best", best)
+        .filter(F.col("priority") == F.col("best"))
+        .select("index_key", "position", "symbol", "source")
     )
 
 
@@ -96,15 +100,13 @@ def composite_index_members(index_catalog: DataFrame, plain_lists: DataFrame) ->
 
     The first component's symbols come first in position order, then the second's symbols not
     already listed; within a component only a symbol's first position counts.  A composite whose
-    component has no list gets no rows.
+    component has no list gets no rows.  Each input is read once: the component lists are joined
+    to the composites, and windows over one composite's list (bounded by index size) check that
+    both parts exist, keep each symbol's first part and number the result.
     """
-    comps = (
-        is_composite(index_catalog)
-        .filter(F.col("is_composite"))
-        .select(F.col("index_key").alias("composite"), "first_component", "second_component")
-    )
+    comps = is_composite(index_catalog).filter(F.col("is_composite"))
     parts = comps.select(
-        "composite",
+        F.col("index_key").alias("composite"),
         F.explode(
             F.array(
                 F.struct(F.lit(1).alias("part"), F.col("first_component").alias("component")),
@@ -113,24 +115,20 @@ def composite_index_members(index_catalog: DataFrame, plain_lists: DataFrame) ->
         ).alias("p"),
     ).select("composite", "p.part", "p.component")
     lists = plain_lists.select(F.col("index_key").alias("component"), "symbol", "position")
-    have = lists.select("component").distinct()
-    complete = (
-        parts.join(have, "component", "left_semi").groupBy("composite").agg(F.count(F.lit(1)).alias("n")).filter("n = 2")
-    )
     firsts = (
-        parts.join(complete, "composite", "left_semi")
-        .join(lists, "component", "inner")
+        parts.join(lists, "component", "inner")
         .groupBy("composite", "part", "component", "symbol")
         .agg(F.min("position").alias("pos"))
     )
-    first_part = firsts.filter(F.col("part") == 1)
-    added = firsts.filter(F.col("part") == 2).join(
-        first_part.select("composite", "symbol"), ["composite", "symbol"], "left_anti"
+    per_composite = Window.partitionBy("composite")
+    per_symbol = Window.partitionBy("composite", "symbol")
+    kept = (
+        firsts.withColumn("parts", F.max("part").over(per_composite) - F.min("part").over(per_composite))
+        .withColumn("first_part", F.min("part").over(per_symbol))
+        .filter((F.col("parts") == 1) & (F.col("part") == F.col("first_part")))
     )
-    ordered = first_part.unionByName(added)
-    # Positions number one index's list, so the window holds one member list (bounded by index size).
     w = Window.partitionBy("composite").orderBy("part", "pos", "symbol")
-    return ordered.select(
+    return kept.select(
         F.col("composite").alias("index_key"),
         F.row_number().over(w).cast("int").alias("position"),
         "symbol",

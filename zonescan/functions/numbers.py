@@ -5,7 +5,7 @@ All of them are built from Spark SQL built-ins, so they stay inside whole-stage
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonescan.functions.text import strip_text
@@ -35,7 +35,19 @@ def _split_const(b: float) -> tuple[float, float]:
 
 
 def _exact_product(a: Column, b: float) -> tuple[Column, Column]:
-    """Return (p, e) with p = fl(a*b) and p + e == a*b exactly (Dekker's two-product)."""
+    """Return (p, e) with p = fl(a*b) and p + e == a*b exactly.
+
+    For b = 2 the product is exact.  For b = 20, 20a = 16a + 4a with both terms exact, so the
+    rounded sum and its error (Knuth's two-sum) give it in a few operations.  Any other b uses
+    Dekker's two-product.
+    """
+    if b == 2.0:
+        return a * F.lit(2.0), F.lit(0.0)
+    if b == 20.0:
+        x, y = a * F.lit(16.0), a * F.lit(4.0)
+        s = x + y
+        bb = s - x
+        return s, (x - (s - bb)) + (y - bb)
     p = a * F.lit(b)
     ah, al = _split(a)
     bh, bl = _split_const(b)
@@ -43,24 +55,18 @@ def _exact_product(a: Column, b: float) -> tuple[Column, Column]:
     return p, e
 
 
-def format_fixed(x: Column, digits: int) -> Column:
-    """Text of ``x`` with ``digits`` decimals, rounded from the exact binary value (ties to even).
+def signed_negative(x: Column) -> Column:
+    """True when ``x`` carries a minus sign in fixed-point text: below zero, -0.0 or -inf (not NaN)."""
+    return (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
 
-    This is what C's and Python's ``%.Nf`` produce: 0.15 is stored as 0.1499999..., so it becomes
-    "0.1", and an exact tie such as 12.25 becomes "12.2".  Java's formatter rounds the shortest
-    decimal text half-up instead, so ``format_string`` alone would disagree on such values.
-    Negative values keep their sign even when they round to zero ("-0.0"); NaN and infinities
-    print as "nan", "inf" and "-inf".
-    """
+
+def _fixed_text(x: Column, p: Column, e: Column, digits: int) -> Column:
     scale = 10**digits
-    ax = F.abs(x)
     # t = 2 * 10^d * |x| = p + e exactly.  The answer is the integer nearest to t / 2.  rint(p / 2)
     # is right unless p is an odd integer (t / 2 sits on a tie in double precision): then the sign
     # of the exact remainder e decides, and only e == 0 is a true tie (ties go to even).
-    p, e = _exact_product(ax, float(2 * scale))
-    half = F.rint(p / 2)
     on_tie = F.pmod(p, F.lit(2.0)) == 1
-    r = F.when(on_tie & (e > 0), (p + 1) / 2).when(on_tie & (e < 0), (p - 1) / 2).otherwise(half).cast("long")
+    r = F.when(on_tie & (e > 0), (p + 1) / 2).when(on_tie & (e < 0), (p - 1) / 2).otherwise(F.rint(p / 2)).cast("long")
     if digits > 0:
         body = F.concat(
             (r / F.lit(scale)).cast("long").cast("string"),
@@ -69,7 +75,7 @@ def format_fixed(x: Column, digits: int) -> Column:
         )
     else:
         body = r.cast("string")
-    negative = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
+    negative = signed_negative(x)
     # Past 2**52 a double has no fractional digits left to round; print its integral value.
     big = F.format_string(f"%.{digits}f", x)
     return (
@@ -83,6 +89,32 @@ def format_fixed(x: Column, digits: int) -> Column:
     )
 
 
+def format_fixed(x: Column, digits: int) -> Column:
+    """Text of ``x`` with ``digits`` decimals, rounded from the exact binary value (ties to even).
+
+    This is what C's and Python's ``%.Nf`` produce: 0.15 is stored as 0.1499999..., so it becomes
+    "0.1", and an exact tie such as 12.25 becomes "12.2".  Java's formatter rounds the shortest
+    decimal text half-up instead, so ``format_string`` alone would disagree on such values.
+    Negative values keep their sign even when they round to zero ("-0.0"); NaN and infinities
+    print as "nan", "inf" and "-inf".  For a large input expression prefer ``with_fixed_text``,
+    which computes the intermediate values once.
+    """
+    p, e = _exact_product(F.abs(x), float(2 * 10**digits))
+    return _fixed_text(x, p, e, digits)
+
+
+def with_fixed_text(df: DataFrame, value: str, name: str, digits: int) -> DataFrame:
+    """``df`` plus column ``name`` = ``format_fixed(value, digits)``, staged in two projections.
+
+    The exact product is computed once into helper columns, so the text expression refers to
+    them instead of repeating the value's expression many times over.
+    """
+    p_col, e_col = f"_{name}_p", f"_{name}_e"
+    p, e = _exact_product(F.abs(F.col(value)), float(2 * 10**digits))
+    staged = df.withColumn(p_col, p).withColumn(e_col, e)
+    return staged.withColumn(name, _fixed_text(F.col(value), F.col(p_col), F.col(e_col), digits)).drop(p_col, e_col)
+
+
 _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescan.functions.candles import GREEN, RED, body_bottom_floor, body_top_ceil, pct_change
-from zonescan.functions.numbers import INF, format_fixed
+from zonescan.functions.numbers import INF, signed_negative, with_fixed_text
 from zonescan.operators.ranking import competition_rank
 from zonescan.operators.scan import KEYS, leg_columns, reverse_window, series_window, with_moves
 from zonescan.params import DEFAULT, ScanParams
@@ -106,8 +106,7 @@ def annotate_older(bars: DataFrame, params: ScanParams = DEFAULT, keys=KEYS) ->
     )
     entry = F.when(mature, F.col("open"))
     current = F.when(mature, F.col("last_close"))
-    gain = pct_change(current, entry)
-    return stage4.select(
+    marked = stage4.select(
         "*",
         prev_res.alias("prev_res"),
         (F.col("is_dz") & (prev_res < F.col("next_res"))).alias("is_good"),
@@ -117,8 +116,9 @@ def annotate_older(bars: DataFrame, params: ScanParams = DEFAULT, keys=KEYS) ->
         F.when(mature & pattern, F.lit("Y")).otherwise(F.lit("N")).alias("follow_through"),
         entry.alias("entry_price"),
         current.alias("current_price"),
-        format_fixed(gain, 1).alias("gain_text"),
     )
+    gained = marked.withColumn("gain_pct", pct_change(F.col("current_price"), F.col("entry_price")))
+    return with_fixed_text(gained, "gain_pct", "gain_text", 1)
 
 
 def older_pivots(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
@@ -156,8 +156,11 @@ def older_scan_report(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFram
     ``text_rank`` orders rows by the gain *text* ('10.5' before '9.9'), as the older report did.
     """
     a = annotate_older(bars, params)
+    # The gain text starts with '-' exactly when the gain carries a minus sign; testing the number
+    # keeps the text expression out of the filter.
+    gain = F.col("gain_pct")
     rows = a.filter(
-        F.col("is_good") & (F.col("follow_through") == "Y") & F.col("gain_text").isNotNull() & ~F.col("gain_text").startswith("-")
+        F.col("is_good") & (F.col("follow_through") == "Y") & gain.isNotNull() & ~F.coalesce(signed_negative(gain), F.lit(False))
     ).select(
         F.col("symbol").alias("stock"),
         F.col("ts").alias("date"),

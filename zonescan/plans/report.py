@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonescan.functions.numbers import format_fixed, round_even
+from zonescan.functions.numbers import round_even
 from zonescan.operators.bounce import with_bounce_flags
 from zonescan.operators.joins import broadcast_if_small
 from zonescan.operators.scan import annotate
@@ -33,8 +33,11 @@ REPORT_ORDER = ["pct_away", "stock", "zone_ts"]
 
 
 def status_label(pct_away):
-    """'IN ZONE' when the (rounded) distance is 0, else e.g. '12.3% away'."""
-    return F.when(pct_away == 0, F.lit("IN ZONE")).otherwise(F.concat(format_fixed(pct_away, 1), F.lit("% away")))
+    """'IN ZONE' when the distance (already rounded to one decimal) is 0, else e.g. '12.3% away'.
+
+    The value is the double nearest a one-decimal number, so plain formatting is exact here.
+    """
+    return F.when(pct_away == 0, F.lit("IN ZONE")).otherwise(F.concat(F.format_string("%.1f", pct_away), F.lit("% away")))
 
 
 def format_report(zones: DataFrame) -> DataFrame:

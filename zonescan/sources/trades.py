@@ -53,12 +53,18 @@ def validate(trades: DataFrame) -> DataFrame:
 
 
 def settle(trades: DataFrame) -> DataFrame:
-    """One row per trade_id: its content, earliest arrival, number of copies and rejection reason."""
+    """One row per trade_id: its content, earliest arrival, number of copies and rejection reason.
+
+    A trade with any rejected print is rejected: its content and reason are those of its earliest
+    rejected print.  Replays carry the same content, so this only matters for a feed that reuses
+    an id for different prints.
+    """
     v = validate(trades)
+    rejected_first = F.struct(F.col("reason").isNull(), F.col("recv_ts"))
     per_trade = v.groupBy("trade_id").agg(
         F.min_by(
             F.struct("symbol", "raw_symbol", "venue", "ts", "price", "qty", "conditions", "reason"),
-            F.col("recv_ts"),
+            rejected_first,
         ).alias("t"),
         F.min("recv_ts").alias("recv_ts"),
         F.count(F.lit(1)).alias("copies"),

@@ -44,8 +44,10 @@ def finished_bars(trades: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SE
     allowed lateness.  The watermark is kept on the deadline with a delay of one bar plus the
     lateness, which keeps it at or behind the latest arrival time: a bar is emitted only after
     every trade that could still count for it has arrived, and rows the watermark drops were too
-    late to count anyway.  Copies of a trade are removed while they could still count.  Valid
-    trades that arrive too late are counted in the observed metric ``late_trades`` (rows).
+    late to count anyway.  Only valid prints move the watermark (the validity filter runs before
+    it), so a print with a broken price cannot close bars early.  Copies of a trade are removed
+    while they could still count.  Valid trades that arrive too late are counted in the observed
+    metric ``late_trades`` (rows).
     """
     width = BAR_MICROS[interval]
     delay_s = width // 1_000_000 + lateness_seconds

@@ -372,8 +372,7 @@ def backtest_zone_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)
-    return B.backtest_ranking(backtest_zone_list(spark, data_dir).checkpoint())
+    return B.backtest_ranking(backtest_zone_list(spark, data_dir))
 
 
 # ---- older rule set -------------------------------------------------------------------------

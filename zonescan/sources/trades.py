@@ -104,10 +104,14 @@ def with_trade_date(clean: DataFrame) -> DataFrame:
 
 
 def write_clean_trades(clean: DataFrame, path: str) -> None:
-    """Store clean trades partitioned by UTC trade date; overwriting makes a re-run idempotent."""
+    """Store clean trades partitioned by UTC trade date; overwriting makes a re-run idempotent.
+
+    No shuffle by date: one date holds a whole day of every symbol, far too much for one task.
+    Each task sorts its rows by date and writes one file per date it holds.
+    """
     (
         with_trade_date(clean)
-        .repartition("trade_date")
+        .sortWithinPartitions("trade_date")
         .write.mode("overwrite")
         .partitionBy("trade_date")
         .parquet(path)

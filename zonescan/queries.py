@@ -358,6 +358,12 @@ def resolve_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.resolve_zones(zone_list_with_manual(spark, data_dir), weekly(spark, data_dir)).drop("base_body_pct")
 
 
+def skipped_zone_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan-list and manual requests whose ticker has no clean weekly bar, so they are not backtested."""
+    requests = zone_list_with_manual(spark, data_dir)
+    return B.skipped_requests(requests, weekly(spark, data_dir)).select("source", "row_no", "ticker")
+
+
 def backtest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.backtest_stats(_t(spark, data_dir).manual_zones, weekly(spark, data_dir))
 

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonescan.operators.scan import KEYS, series_window
 from zonescan.params import DEFAULT, ScanParams
 
+KEYS = ("symbol",)
+
+
+def series_window(keys: Sequence[str] = KEYS):
+    return Window.partitionBy(*keys).orderBy(F.col("ts"))
+
 
 def _gain(close: Column, low: Column) -> Column:
     return F.try_divide(close - low, low) * 100

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonescan.operators.joins import broadcast_if_small
+
 
 DEFAULT_STEP = 0.05
 _MIN_PRICE = 1e-6
@@ -53,11 +55,14 @@ def range_join(
     lo: str,
     hi: str,
     step: float = DEFAULT_STEP,
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Inner join of ``points`` and ``ranges`` on ``keys`` where ``ranges.lo <= points.value <= ranges.hi``.
 
     Column names other than ``keys`` must not clash between the two sides.  The result has the
-    columns of both sides (keys once).
+    columns of both sides (keys once).  With ``broadcast_max_rows``, the bucketed ranges are
+    broadcast when a count shows at most that many rows, so the points are not shuffled at all
+    (meant for a few zones against very many trades); larger range tables are shuffle-joined.
     """
     bucket = _bucket_fn(step)
     lo_c, hi_c = F.col(lo), F.col(hi)
@@ -65,6 +70,8 @@ def range_join(
     exploded = ranges.filter(valid).withColumn(
         "_bucket", F.explode(F.sequence(bucket(lo_c), bucket(hi_c)))
     )
+    if broadcast_max_rows is not None:
+        exploded = broadcast_if_small(exploded, broadcast_max_rows)
     bucketed = points.withColumn("_bucket", bucket(F.col(value))).filter(F.col("_bucket").isNotNull())
     joined = bucketed.join(exploded, [*keys, "_bucket"], "inner")
     v = F.col(value)

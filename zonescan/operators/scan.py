@@ -8,7 +8,7 @@ partitioning (the series key, normally ``symbol``):
 2. whole-history averages of up and down moves, then legs;
 3. possible demand zones (6-bar look-back over pivot and leg flags);
 4. demand zones (2-bar look-ahead), previous resistance, base-candle candidates, follow-through
-   colours, bounce flags;
+   colours, bounce flags (``bounced_<n>`` for the short and long horizon);
 5. a descending pass for "everything after this bar" values (later minimum low, next
    resistance).  Spark evaluates frames ending at UNBOUNDED FOLLOWING by re-scanning the rest of
    the partition for every row, so those are computed as running values of the reversed order,
@@ -40,10 +40,9 @@ from zonescan.functions.candles import (
 )
 from zonescan.functions.numbers import INF
 from zonescan.functions.text import floor_ts, utc_day_text, utc_text
+from zonescan.operators.bounce import KEYS, bounce_columns
 from zonescan.params import DEFAULT, ScanParams
 
-KEYS = ("symbol",)
-
 GREEN_LEG_OUT = "green_leg_out"
 RED_LEG_IN = "red_leg_in"
 
@@ -193,6 +192,7 @@ def annotate(
         (F.count(F.lit(1)).over(whole) - F.row_number().over(w)).alias("n_after"),
         F.last("close").over(whole).alias("last_close"),
         *[F.lead("colour", k).over(w).alias(f"next_colour_{k}") for k in (1, 2, 3, 4)],
+        *bounce_columns(params, keys),
     )
 
     rev = reverse_window(keys)

@@ -10,6 +10,8 @@ from zonescan.operators.range_join import range_join
 
 # A weekly zone is known once its week has closed: touches count from 7 days after the zone bar.
 TOUCH_DELAY_MICROS = 7 * MICROS_PER_DAY
+# Bucketed zone ranges up to this many rows (about 50 bytes each) are broadcast to the trades.
+ZONE_BROADCAST_ROWS = 1_000_000
 
 
 def alert_zones(reported: DataFrame) -> DataFrame:
@@ -20,14 +22,15 @@ def alert_zones(reported: DataFrame) -> DataFrame:
 def touching_trades(zones: DataFrame, clean_trades: DataFrame) -> DataFrame:
     """Trades of the zone's symbol priced inside the zone, at least a week after the zone bar.
 
-    The price condition is a bucketed range join, so a symbol with a large share of all trades
-    is split over many (symbol, price bucket) keys, and only trades near a zone are compared.
+    The price condition is a bucketed range join: the zone side is broadcast when a count bounds
+    it, so trades are not shuffled; otherwise a symbol with a large share of all trades is split
+    over many (symbol, price bucket) keys, and only trades near a zone are compared.
     """
     ranges = zones.select(
         "symbol", "zone_ts", F.col("zone_low").alias("_lo"), F.col("zone_high").alias("_hi")
     )
     points = clean_trades.select("symbol", "trade_id", "ts", "price", "recv_ts")
-    hits = range_join(points, ranges, ["symbol"], "price", "_lo", "_hi")
+    hits = range_join(points, ranges, ["symbol"], "price", "_lo", "_hi", broadcast_max_rows=ZONE_BROADCAST_ROWS)
     return hits.filter(F.col("ts") >= shift_ts(F.col("zone_ts"), TOUCH_DELAY_MICROS)).select(
         "symbol", "zone_ts", F.col("_lo").alias("zone_low"), F.col("_hi").alias("zone_high"), "trade_id", "ts", "price", "recv_ts"
     )

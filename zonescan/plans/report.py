@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescan.functions.numbers import round_even
-from zonescan.operators.bounce import with_bounce_flags
 from zonescan.operators.joins import broadcast_if_small
 from zonescan.operators.scan import annotate
 from zonescan.params import DEFAULT, ScanParams
-from zonescan.plans.zones import backtestable, reported_zones, scan_zones, score_zones
+from zonescan.plans.zones import reported_zones, score_annotated
 from zonescan.sources.members import members_of, require_index
 
 REPORT_COLUMNS = [
@@ -177,8 +176,7 @@ def leg_multiple_sweep(
 
     Every bar is repeated once per grid point (the grid is a fixed parameter, so the work is the
     grid size times one scan) and the series windows are keyed by (grid point, symbol): all grid
-    points run in the same stages of one plan.  Bounce flags do not depend on the multiples and
-    are computed once.
+    points run in the same stages of one plan.
     """
     grid = [(g, r) for g in green_grid for r in red_grid]
     points = F.array(*[F.struct(F.lit(g).alias("green_multiple"), F.lit(r).alias("red_multiple")) for g, r in grid])
@@ -189,9 +187,7 @@ def leg_multiple_sweep(
     a = annotate(
         repeated, params, keys=keys, leg_multiples=(F.col("green_multiple"), F.col("red_multiple"))
     )
-    zones = backtestable(scan_zones(a, extra_keys=("green_multiple", "red_multiple")))
-    flags = with_bounce_flags(bars.select("symbol", "ts", "low", "close"), params).drop("close")
-    scored = score_zones(zones, flags, params, zone_key=("green_multiple", "red_multiple", "symbol", "zone_ts"))
+    scored = score_annotated(a, params, series_keys=keys)
     per_point = scored.groupBy("green_multiple", "red_multiple").agg(
         F.count(F.lit(1)).alias("zones"),
         F.sum("entries").cast("long").alias("entries"),

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescan.functions.text import MICROS_PER_WEEK, floor_ts
-from zonescan.operators.bounce import with_bounce_flags
 from zonescan.operators.scan import annotate, series_window
 from zonescan.params import DEFAULT, ScanParams
-from zonescan.plans.zones import backtestable, scan_zones, score_zones
+from zonescan.plans.zones import score_annotated
 
 DEFAULT_EVERY_WEEKS = 13
 DEFAULT_HORIZON = 13
@@ -55,12 +54,7 @@ def walk_forward_scan(
         .drop("_first", "_last", "_as_of")
     )
     a = annotate(replay, params, keys=("as_of", "symbol"))
-    zones = backtestable(scan_zones(a, extra_keys=("as_of",)))
-    flags = with_bounce_flags(replay.select("as_of", "symbol", "ts", "low", "close"), params, keys=("as_of", "symbol"))
-    flags = flags.drop("close")
-    scored = score_zones(
-        zones, flags, params, zone_key=("as_of", "symbol", "zone_ts"), join_keys=("as_of", "symbol")
-    )
+    scored = score_annotated(a, params, series_keys=("as_of", "symbol"))
     reported = scored.filter(
         F.col("gain_pct").isNotNull() & (F.col("gain_pct") > 0) & F.col("pct_from_zone").isNotNull()
     )

@@ -7,7 +7,7 @@ Each function takes bars (``symbol, ts, open, high, low, close``, one interval,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonescan.functions.candles import body_pct as body_pct_expr
@@ -23,6 +23,7 @@ from zonescan.functions.numbers import round_even
 from zonescan.operators.bounce import with_bounce_flags, with_first_crossing
 from zonescan.operators.range_join import range_join
 from zonescan.operators.scan import annotate, series_window, week_label as week_label_expr
+from zonescan.operators.zone_counts import zone_entry_counts
 from zonescan.params import DEFAULT, ScanParams
 
 BAR_KEY = ["symbol", "ts"]
@@ -251,12 +252,63 @@ def score_zones(
     )
 
 
+ZONE_PAYLOAD = [
+    "follow_through",
+    "is_fresh",
+    "entry_price",
+    "current_price",
+    "gain_pct",
+    "zone_low",
+    "zone_high",
+]
+
+
+def is_backtestable() -> Column:
+    """Zone bars the backtest scores: good, followed through, fresh, with bounds and current price."""
+    return (
+        F.col("is_good")
+        & (F.col("follow_through") == "Y")
+        & F.col("is_fresh")
+        & F.col("zone_low").isNotNull()
+        & F.col("zone_high").isNotNull()
+        & F.col("current_price").isNotNull()
+    )
+
+
+def score_counts(counted: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
+    """Rates, likelihood and distance from per-zone entry and bounce counts."""
+    n = F.col("entries")
+    rate1 = F.when(n > 0, F.col("bounced_1m") / n * 100).otherwise(F.lit(0.0))
+    rate2 = F.when(n > 0, F.col("bounced_2m") / n * 100).otherwise(F.lit(0.0))
+    likelihood = F.when(
+        n > 0, round_even(F.lit(params.short_weight) * rate1 + F.lit(params.long_weight) * rate2, 1)
+    ).otherwise(F.lit(0.0))
+    distance = distance_to_zone(F.col("current_price"), F.col("zone_low"), F.col("zone_high"))
+    return counted.select(
+        "*",
+        rate1.alias("rate_1m"),
+        rate2.alias("rate_2m"),
+        likelihood.alias("likelihood"),
+        distance.alias("distance"),
+        round_even(pct_from_zone(distance, F.col("zone_low")), 1).alias("pct_from_zone"),
+    )
+
+
+def score_annotated(
+    annotated: DataFrame, params: ScanParams = DEFAULT, series_keys: tuple[str, ...] = ("symbol",)
+) -> DataFrame:
+    """Backtest of every scoreable zone of an annotated series table, in one pass over it."""
+    payload = [F.col(c) for c in ZONE_PAYLOAD] + [
+        F.col("base.ts").alias("base_ts"),
+        F.col("base.body_pct").alias("base_body_pct"),
+    ]
+    counted = zone_entry_counts(annotated, is_backtestable(), payload, params, series_keys)
+    return score_counts(counted, params)
+
+
 def backtested_zones(bars: DataFrame, params: ScanParams = DEFAULT, interval: str = "1wk") -> DataFrame:
     """Scoreable zones of the scan (followed through, fresh, bounded) with their backtest."""
-    annotated = annotate(bars, params, interval)
-    zones = scan_zones(annotated)
-    flags = with_bounce_flags(bars.select("symbol", "ts", "low", "close"), params).drop("close")
-    return score_zones(backtestable(zones), flags, params)
+    return score_annotated(annotate(bars, params, interval), params)
 
 
 def reported_zones(bars: DataFrame, params: ScanParams = DEFAULT, interval: str = "1wk") -> DataFrame:

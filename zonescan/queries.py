@@ -334,7 +334,13 @@ def walk_forward_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_touch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    zones = alert_zones(Z.reported_zones(weekly(spark, data_dir)))
+    """First trade inside each reported weekly zone.
+
+    The zone table is small and feeds both the broadcast size check and the join, so it is
+    computed once and kept in the session's checkpoint folder.
+    """
+    shared_dir(spark)
+    zones = alert_zones(Z.reported_zones(weekly(spark, data_dir))).checkpoint()
     return touch_alerts(zones, ingest_trades(spark, data_dir))
 
 

@@ -233,3 +233,18 @@ def test_members_without_bars_are_listed(spark):
 def test_unknown_index_is_an_error(spark):
     with pytest.raises(M.UnknownIndexError):
         M.require_index(_catalog(spark), "no_such_index")
+
+
+def test_history_window_is_start_inclusive_end_exclusive(spark, sf001):
+    raw = read_table(spark, sf001, "price_bars")
+    start, end = dt.datetime(2023, 1, 2, tzinfo=UTC), dt.datetime(2024, 1, 1, tzinfo=UTC)
+    window = P.clean_bars(raw, "1wk", start, end)
+    full = P.clean_bars(raw, "1wk")
+    want = full.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    assert window.exceptAll(want).count() == 0 and want.exceptAll(window).count() == 0
+    assert window.count() > 0
+    # The window is applied below the latest-version aggregate, next to the scan.
+    plan = window._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    aggregate = next(i for i, line in enumerate(plan) if "Aggregate" in line)
+    window_filter = next(i for i, line in enumerate(plan) if "Filter" in line and "bar_ts" in line and ">=" in line)
+    assert window_filter > aggregate and "Relation" in plan[window_filter + 1]

@@ -41,15 +41,27 @@ def _check_interval(interval: str | None) -> None:
         raise ValueError(f"unknown interval {interval!r}")
 
 
-def latest_versions(price_bars: DataFrame, interval: str | None = None) -> DataFrame:
+def in_window(bars: DataFrame, start=None, end=None, column: str = "bar_ts") -> DataFrame:
+    """Rows with ``start <= column < end`` (either bound optional): a scan's history window.
+
+    Both bounds are arguments, never the current time, so a run can be repeated exactly.
+    """
+    if start is not None:
+        bars = bars.filter(F.col(column) >= F.lit(start))
+    if end is not None:
+        bars = bars.filter(F.col(column) < F.lit(end))
+    return bars
+
+
+def latest_versions(price_bars: DataFrame, interval: str | None = None, start=None, end=None) -> DataFrame:
     """One row per bar key with the values of its latest fetch and a ``problem`` column.
 
     ``problem`` is NULL for a usable bar, 'missing' when a price or the volume is NULL/NaN, and
-    'nonpositive' when a price is <= 0.  ``interval`` (1d/1wk) is applied before the aggregation
-    so that it reaches the Parquet scan.
+    'nonpositive' when a price is <= 0.  ``interval`` (1d/1wk) and the ``[start, end)`` window of
+    bar times are applied before the aggregation so that they reach the Parquet scan.
     """
     _check_interval(interval)
-    bars = price_bars
+    bars = in_window(price_bars, start, end)
     if interval is not None:
         bars = bars.filter(F.col("interval") == F.lit(interval))
     latest = bars.groupBy(*KEY).agg(
@@ -66,15 +78,16 @@ def latest_versions(price_bars: DataFrame, interval: str | None = None) -> DataF
     return latest.select(*KEY, *[F.col(f"v.{c}").alias(c) for c in _VALUES], problem.alias("problem"))
 
 
-def clean_bars(price_bars: DataFrame, interval: str | None = None) -> DataFrame:
+def clean_bars(price_bars: DataFrame, interval: str | None = None, start=None, end=None) -> DataFrame:
     """Usable bars: the latest fetch of each key when it is complete and all prices are > 0.
 
     An older complete version never replaces an incomplete latest one.  Columns follow
-    ``CLEAN_BARS_SCHEMA`` (``ts`` = bar start, ``vol`` = volume as double).
+    ``CLEAN_BARS_SCHEMA`` (``ts`` = bar start, ``vol`` = volume as double).  ``start``/``end``
+    limit the history to bars with ``start <= ts < end``.
     """
     if any(c not in price_bars.columns for c in KEY + PRICES + ["fetched_at"]):
         return price_bars.sparkSession.createDataFrame([], CLEAN_BARS_SCHEMA)
-    v = latest_versions(price_bars, interval)
+    v = latest_versions(price_bars, interval, start, end)
     return v.filter(F.col("problem").isNull()).select(
         "symbol",
         "interval",

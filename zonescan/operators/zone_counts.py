@@ -15,7 +15,7 @@ sum per zone counts the matches.  A point lies in exactly one bucket, so each (b
 counted once, and a symbol with very many bars is spread over many buckets.
 
 After the scan's own shuffle by series, the plan adds one shuffle by (series, bucket) and one by
-zone.
+zone.  The same bucketing also lists the (zone, entry bar) pairs themselves.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonescan.operators.range_join import DEFAULT_STEP, _bucket_fn
 from zonescan.params import DEFAULT, ScanParams
@@ -31,21 +32,15 @@ from zonescan.params import DEFAULT, ScanParams
 _POINT, _RANGE, _ZONE = "P", "R", "Z"
 
 
-def zone_entry_counts(
+def _bucketed(
     annotated: DataFrame,
     is_zone: Column,
     payload: Sequence[Column],
-    params: ScanParams = DEFAULT,
-    series_keys: Sequence[str] = ("symbol",),
-    step: float = DEFAULT_STEP,
-) -> DataFrame:
-    """One row per zone row of ``annotated`` (where ``is_zone``) with its ``payload`` and counts.
-
-    ``annotated`` has ``series_keys``, ``ts``, ``low``, ``zone_low``, ``zone_high`` and the bounce
-    flags ``bounced_<short>`` / ``bounced_<long>`` of ``params``.  ``payload`` are named columns of
-    the zone row to keep.  The result has ``series_keys``, ``zone_ts``, the payload columns,
-    ``entries``, ``bounced_1m`` and ``bounced_2m`` (counts over the zone's entries).
-    """
+    params: ScanParams,
+    series_keys: Sequence[str],
+    step: float,
+) -> tuple[DataFrame, T.DataType]:
+    """Rows sent to their buckets, each with the zone ranges covering its bucket (``_covering``)."""
     bucket = _bucket_fn(step)
     b1, b2 = f"bounced_{params.short_horizon}", f"bounced_{params.long_horizon}"
     lo = F.lit(params.entry_floor_ratio) * F.col("zone_low")
@@ -83,21 +78,43 @@ def zone_entry_counts(
             F.struct(F.col("ts").alias("zone_ts"), F.col("_lo").alias("lo"), F.col("_hi").alias("hi")),
         )
     ).over(per_bucket)
+    staged = rows.select(*series_keys, "ts", "low", "_b1", "_b2", "_payload", "_kind", covering.alias("_covering"))
+    return staged, payload_type
+
+
+def _holding(low: Column):
+    return F.filter("_covering", lambda r: (r["lo"] <= low) & (low <= r["hi"]))
+
+
+def zone_entry_counts(
+    annotated: DataFrame,
+    is_zone: Column,
+    payload: Sequence[Column],
+    params: ScanParams = DEFAULT,
+    series_keys: Sequence[str] = ("symbol",),
+    step: float = DEFAULT_STEP,
+) -> DataFrame:
+    """One row per zone row of ``annotated`` (where ``is_zone``) with its ``payload`` and counts.
+
+    ``annotated`` has ``series_keys``, ``ts``, ``low``, ``zone_low``, ``zone_high`` and the bounce
+    flags ``bounced_<short>`` / ``bounced_<long>`` of ``params``.  ``payload`` are named columns of
+    the zone row to keep.  The result has ``series_keys``, ``zone_ts``, the payload columns,
+    ``entries``, ``bounced_1m`` and ``bounced_2m`` (counts over the zone's entries).
+    """
+    staged, payload_type = _bucketed(annotated, is_zone, payload, params, series_keys, step)
 
     def contribution(zone_ts: Column, n: int, flag1: Column, flag2: Column, kept: Column) -> Column:
         return F.struct(
             zone_ts.alias("zone_ts"), F.lit(n).alias("n"), flag1.alias("b1"), flag2.alias("b2"), kept.alias("payload")
         )
 
-    staged = rows.select(*series_keys, "ts", "low", "_b1", "_b2", "_payload", "_kind", covering.alias("_covering"))
-    low = F.col("low")
     no_payload = F.lit(None).cast(payload_type)
     # A point contributes one entry to each covering zone that holds its low; a zone row
     # contributes its own columns and no entry.  Other rows contribute nothing (NULL array).
     contributions = F.when(
         F.col("_kind") == _POINT,
         F.transform(
-            F.filter("_covering", lambda r: (r["lo"] <= low) & (low <= r["hi"])),
+            _holding(F.col("low")),
             lambda r: contribution(r["zone_ts"], 1, F.col("_b1"), F.col("_b2"), no_payload),
         ),
     ).when(
@@ -115,3 +132,18 @@ def zone_entry_counts(
     return counted.filter(F.col("_payload").isNotNull()).select(
         *series_keys, "zone_ts", *[F.col(f"_payload.{n}").alias(n) for n in names], "entries", "bounced_1m", "bounced_2m"
     )
+
+
+def zone_entry_pairs(
+    annotated: DataFrame,
+    is_zone: Column,
+    params: ScanParams = DEFAULT,
+    series_keys: Sequence[str] = ("symbol",),
+    step: float = DEFAULT_STEP,
+) -> DataFrame:
+    """Every (zone, entry bar) pair of ``annotated``: ``series_keys``, zone_ts, entry_ts, entry_low."""
+    staged, _ = _bucketed(annotated, is_zone, [F.col("ts").alias("ts")], params, series_keys, step)
+    points = staged.filter(F.col("_kind") == _POINT)
+    return points.select(
+        *series_keys, F.col("ts").alias("entry_ts"), F.col("low").alias("entry_low"), F.explode(_holding(F.col("low"))).alias("z")
+    ).select(*series_keys, F.col("z.zone_ts").alias("zone_ts"), "entry_ts", "entry_low")

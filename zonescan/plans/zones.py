@@ -23,7 +23,7 @@ from zonescan.functions.numbers import round_even
 from zonescan.operators.bounce import with_bounce_flags, with_first_crossing
 from zonescan.operators.range_join import range_join
 from zonescan.operators.scan import annotate, series_window, week_label as week_label_expr
-from zonescan.operators.zone_counts import zone_entry_counts
+from zonescan.operators.zone_counts import zone_entry_counts, zone_entry_pairs
 from zonescan.params import DEFAULT, ScanParams
 
 BAR_KEY = ["symbol", "ts"]
@@ -211,8 +211,9 @@ def entries_of(
 
 
 def zone_entries(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
-    zones = scan_zones(annotate(bars, params)).filter((F.col("follow_through") == "Y") & F.col("is_fresh"))
-    return entries_of(zones, bars.select("symbol", "ts", "low"), params).select("symbol", "zone_ts", "entry_ts", "entry_low")
+    """Bars whose low entered a fresh, followed-through good zone of their symbol (any time)."""
+    is_zone = F.col("is_good") & (F.col("follow_through") == "Y") & F.col("is_fresh")
+    return zone_entry_pairs(annotate(bars, params), is_zone, params)
 
 
 def score_zones(

@@ -83,6 +83,7 @@ def test_trades_split_into_clean_and_quarantined(spark, folder):
 
 
 def test_ingest_keeps_the_earliest_arrival_and_cleans_symbols(spark):
+    # Trade prints made up for the test, with deliberately broken prices, quantities and symbols.
     t = dt.datetime(2025, 3, 3, 9, 30, tzinfo=UTC)
     rows = [
         (1, " korvalin.ns", "NSE", t, 10.0, 5, None, t + dt.timedelta(seconds=2)),
@@ -139,6 +140,8 @@ def test_upsert_does_not_depend_on_cuts_or_repeats(spark, sf001, tmp_path):
 
 
 # ---- member lists ----
+# The catalog, scraped lists and built-in lists below are made up for the tests; the tickers only
+# look like real ones.
 
 
 CATALOG_DDL = "index_key string, exchange string, symbol_suffix string, display_name string, first_component string, second_component string"

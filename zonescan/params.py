@@ -13,7 +13,7 @@ INTERVALS = ("15m", "1h", "1d", "1wk")
 """Bar intervals the library builds or reads."""
 
 MODE_BY_INTERVAL = {"1wk": "weekly", "1d": "daily", "1h": "hourly", "15m": "15m"}
-"""Report name of each interval, used in output file names such as ``nifty_weekly.csv``."""
+"""Report name of each interval, used in output file names such as ``energy_weekly.csv``."""
 
 
 class UnknownIntervalError(ValueError):

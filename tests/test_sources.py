@@ -251,3 +251,18 @@ def test_history_window_is_start_inclusive_end_exclusive(spark, sf001):
     aggregate = next(i for i, line in enumerate(plan) if "Aggregate" in line)
     window_filter = next(i for i, line in enumerate(plan) if "Filter" in line and "bar_ts" in line and ">=" in line)
     assert window_filter > aggregate and "Relation" in plan[window_filter + 1]
+
+
+def test_provider_columns_are_normalised_and_bad_numbers_quarantined(spark):
+    # Provider rows made up for the test, with capitalised names and one unparseable close.
+    rows = [
+        ("A", "1d", "2024-01-01 00:00:00", "10.5", "11", "10", "10.8", "100", dt.datetime(2024, 1, 2)),
+        ("A", "1d", "2024-01-02 00:00:00", "10.8", "11", "10", "n/a", "100", dt.datetime(2024, 1, 3)),
+    ]
+    raw = spark.createDataFrame(
+        rows, "symbol string, interval string, Date string, Open string, High string, Low string, Close string, Volume string, fetched_at timestamp"
+    )
+    df = P.normalise_provider_columns(raw)
+    assert df.columns == ["symbol", "interval", "bar_ts", "open", "high", "low", "close", "volume", "fetched_at"]
+    assert [r["ts"] for r in P.clean_bars(df).collect()] == [dt.datetime(2024, 1, 1)]
+    assert [r["reason"] for r in P.bar_quarantine(df).collect()] == ["missing"]

@@ -41,6 +41,40 @@ def _check_interval(interval: str | None) -> None:
         raise ValueError(f"unknown interval {interval!r}")
 
 
+# Provider column names (any case) and the bar-table names they map to.
+PROVIDER_COLUMNS = {
+    "date": "bar_ts",
+    "datetime": "bar_ts",
+    "open": "open",
+    "high": "high",
+    "low": "low",
+    "close": "close",
+    "volume": "volume",
+}
+
+
+def normalise_provider_columns(raw: DataFrame) -> DataFrame:
+    """Provider bars with the bar-table column names and types.
+
+    ``Date``/``Datetime`` (any case) become ``bar_ts``; ``Open``, ``High``, ``Low``, ``Close`` and
+    ``Volume`` become lower case.  Prices are coerced to double and the volume to bigint with
+    ``try_cast``, so a value that is not a number becomes NULL (and the bar is then quarantined by
+    ``clean_bars``) instead of failing the job.  Other columns are kept as they are.
+    """
+    cols = []
+    for name in raw.columns:
+        target = PROVIDER_COLUMNS.get(name.lower(), name)
+        c = F.col(f"`{name}`")
+        if target in PRICES:
+            c = c.try_cast("double")
+        elif target == "volume":
+            c = c.try_cast("bigint")
+        elif target == "bar_ts":
+            c = c.try_cast("timestamp")
+        cols.append(c.alias(target))
+    return raw.select(cols)
+
+
 def in_window(bars: DataFrame, start=None, end=None, column: str = "bar_ts") -> DataFrame:
     """Rows with ``start <= column < end`` (either bound optional): a scan's history window.
 

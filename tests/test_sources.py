@@ -7,6 +7,7 @@ re-create small scraped tables.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -266,3 +267,24 @@ def test_provider_columns_are_normalised_and_bad_numbers_quarantined(spark):
     assert df.columns == ["symbol", "interval", "bar_ts", "open", "high", "low", "close", "volume", "fetched_at"]
     assert [r["ts"] for r in P.clean_bars(df).collect()] == [dt.datetime(2024, 1, 1)]
     assert [r["reason"] for r in P.bar_quarantine(df).collect()] == ["missing"]
+
+
+def test_scan_csv_is_read_as_text_and_parsed(spark, tmp_path):
+    from zonescan.sources import zone_list as L
+
+    # A scan list made up for the test: blank and unparseable fields, an extra column.
+    path = tmp_path / "scan.csv"
+    path.write_text(
+        "stock,date,green_leg_out_low_price,base_candle_low,base_candle_high,note\n"
+        " abc.ns ,2024-01-01,101.5,,,x\n"
+        ",2024-01-01,99,,,y\n"
+        "DEF.NS,,N/A,1,2,z\n"
+        "GHI.NS,05/03/2024,nan,10,12,w\n"
+    )
+    rows = L.read_scan_csv(spark, str(path))
+    assert rows.columns[0] == "row_no" and rows.count() == 4
+    got = L.read_zone_list(rows).orderBy("row_no").collect()
+    assert [r["ticker"] for r in got] == ["abc.ns", "GHI.NS"]
+    assert got[0]["leg_out_low"] == 101.5 and got[0]["base_low"] is None
+    assert math.isnan(got[1]["leg_out_low"]) and got[1]["base_high"] == 12.0
+    assert L.read_scan_csv(spark, str(tmp_path / "missing.csv")).count() == 0

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescan.llm import byte_pair, packing
+from zonescan.llm.exact_top_k import exact_top_k
+from zonescan.llm.nearest_blocks import nearest
+
+NEIGHBOURS = 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +32,22 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_pair.decode_column("ids", vocab), 256).alias("decoded_sha256"),
     )
+
+
+def _vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The query set (every twentieth id) and all vectors."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return vectors.where(F.col("id") % 20 == 0), vectors
+
+
+def highest_integer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact top 20 by inner product of the embeddings in steps of 1/64."""
+    whole = F.transform("vector", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    queries, vectors = (t.withColumn("vector", whole) for t in _vectors(spark, folder))
+    return exact_top_k(queries, vectors, NEIGHBOURS)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for each query vector."""
+    queries, vectors = _vectors(spark, folder)
+    return nearest(queries, vectors, NEIGHBOURS)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 VOCAB_FILE = "byte_bpe_50k.json"
-MAX_KEPT_PIECES = 1_200_000
+MAX_KEPT_PIECES = 500_000
 CHUNK_CHARS = 1_000_000
 _SHIFT = 32
 _DONE = np.iinfo(np.int64).max

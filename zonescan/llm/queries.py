@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonescan.llm import byte_pair, packing
 from zonescan.llm.exact_top_k import exact_top_k
+from zonescan.llm.near_duplicates import near_duplicates
 from zonescan.llm.nearest_blocks import nearest
 
 NEIGHBOURS = 20
@@ -51,3 +52,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for each query vector."""
     queries, vectors = _vectors(spark, folder)
     return nearest(queries, vectors, NEIGHBOURS)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: at least 80 % of the two-word shingles in common."""
+    found = near_duplicates(read_table(spark, folder, "documents"), words=2)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")

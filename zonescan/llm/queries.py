@@ -9,6 +9,7 @@ from zonescan.llm import byte_pair, packing
 from zonescan.llm.exact_top_k import exact_top_k
 from zonescan.llm.near_duplicates import near_duplicates
 from zonescan.llm.nearest_blocks import nearest
+from zonescan.llm.repeated_spans import remove_repeated_spans
 
 NEIGHBOURS = 20
 
@@ -58,3 +59,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: at least 80 % of the two-word shingles in common."""
     found = near_duplicates(read_table(spark, folder, "documents"), words=2)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages that an earlier document has, and where those first occur."""
+    found = remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "text", "spans.*")

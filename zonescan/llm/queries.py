@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonescan.llm import byte_pair, packing
+from zonescan.llm import byte_pair, packing, quality, toxicity
 from zonescan.llm.exact_top_k import exact_top_k
+from zonescan.llm.labels import held_out
 from zonescan.llm.near_duplicates import near_duplicates
 from zonescan.llm.nearest_blocks import nearest
 from zonescan.llm.repeated_spans import remove_repeated_spans
 
 NEIGHBOURS = 20
+MIN_QUALITY, MAX_TOXICITY = 0.3, 0.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +67,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages that an earlier document has, and where those first occur."""
     found = remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "text", "spans.*")
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a network fitted on labelled documents that aren't held out."""
+    documents, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    score = quality.score_column("text", quality.fit_quality(documents, labels))
+    scored = documents.select("doc_id", held_out("doc_id").alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document and how many toxic passages it has, learned like the quality."""
+    documents, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    found = toxicity.toxicity_column("text", toxicity.fit_toxicity(documents, labels))
+    scored = documents.select("doc_id", held_out("doc_id").alias("held_out"), found.alias("found"))
+    return scored.select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= MAX_TOXICITY).cast("int").alias("predicted"),
+        F.size("found.passages").alias("n_passages"),
+    )

@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonescan.llm.components import connected_components
@@ -29,7 +30,9 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE, TOP = 1.001, 2**16 - 2  # registers of 16 bits: logarithms to this base, up to this value
 RATE = 20.0
 DOUBT = 10.0  # how much likelier the best overlap may be than the threshold, as a logarithm
-FIRST_LINKS = 2  # links of a set that are confirmed first
+FAMILY_OVERLAP = 0.5  # estimated overlap from which sets are compared in full if no links join them
+TILE_SETS = 512
+MARGIN = 0.03  # estimated overlap beyond the threshold that all but ensures a link
 _SKETCH = "struct<n_shingles:bigint,set_key:bigint,sketch:binary,bands:array<bigint>>"
 
 _random = np.random.default_rng(20)
@@ -109,41 +112,87 @@ def _estimate(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Arr
     return pa.StructArray.from_arrays([pa.array(overlap), pa.array(possible)], ["overlap", "possible"])
 
 
-def _plausible(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Distinct pairs ``a, b`` whose sizes and sketches allow the threshold, with the estimated overlap."""
+def _estimated(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs ``a, b`` with the ``overlap`` that their sketches tell, and whether the threshold is ``possible``."""
     of = sets.select("set_key", "n_shingles", "sketch")
     both = (
         pairs.join(of.toDF("a", "n_a", "sketch_a"), "a")
         .join(of.toDF("b", "n_b", "sketch_b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b"))
     )
     estimate = F.arrow_udf(_estimate, "struct<overlap:double,possible:boolean>")("sketch_a", "sketch_b", "n_a", "n_b", F.lit(min_percent / 100))
-    return both.select("a", "b", estimate.alias("e")).where("e.possible").select("a", "b", "e.overlap")
+    fits = 100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b")
+    return both.select("a", "b", fits.alias("fits"), estimate.alias("e")).select("a", "b", "e.overlap", (F.col("fits") & F.col("e.possible")).alias("possible"))
+
+
+def _full_sets(nodes: DataFrame, documents: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """``set_key, shingles`` of the given sets, from the text of one document each."""
+
+    @F.arrow_udf("array<bigint>")
+    def full(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles(t.as_py(), words).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+    wanted = broadcast_if_small(nodes.distinct().join(sets, "set_key").select("set_key", "row_key").checkpoint())
+    found = documents.join(wanted, "row_key").select("set_key", full(F.col("text").cast("binary")).alias("shingles"))
+    return found.groupBy("set_key").agg(F.first("shingles").alias("shingles")).checkpoint()
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, sets: DataFrame, words: int, min_percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
-
-    @F.arrow_udf("struct<set_key:bigint,shingles:array<bigint>>")
-    def full(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        found = [shingles(t.as_py(), words).view(np.int64) for t in texts]
-        return pa.StructArray.from_arrays([keys, pa.array(found, pa.list_(pa.int64()))], ["set_key", "shingles"])
-
-    nodes = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    wanted = broadcast_if_small(nodes.join(sets, "set_key").select("set_key", "row_key").checkpoint())
-    texts = (
-        documents.join(wanted, "row_key")
-        .select(full(F.col("text").cast("binary"), "set_key").alias("s"))
-        .select("s.*")
-        .groupBy("set_key")
-        .agg(F.first("shingles").alias("shingles"))
-        .checkpoint()
-    )
-    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    found = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_key")), documents, sets, words)
+    both = pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
     return both.where(100 * common >= min_percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def _between_components(
+    near: DataFrame, links: DataFrame, documents: DataFrame, sets: DataFrame, words: int, min_percent: int
+) -> DataFrame:
+    """Links that join components of ``links``, from a full comparison inside each family of similar sets.
+
+    A family is what hangs together by estimated overlaps of at least FAMILY_OVERLAP.  Its members
+    outside its largest component meet all others in tiles of bounded size; a tile counts common
+    shingles through an index and passes on one link for two components, never its pairs.
+    """
+    family = connected_components(near.where(F.col("overlap") >= FAMILY_OVERLAP).select("a", "b")).toDF("set_key", "family")
+    members = family.join(connected_components(links).toDF("set_key", "component"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key")
+    ).checkpoint()
+    parts = members.groupBy("family", "component").count()
+    main = F.max_by("component", F.struct("count", "component")).alias("main")
+    open_families = parts.groupBy("family").agg(main, F.sum("count").alias("size"), F.max("count").alias("held")).where("size > held")
+    tiles = lambda n: F.ceil(n / TILE_SETS).cast("int")
+    mixed = members.join(open_families.select("family", "main", tiles(F.col("size")).alias("across"), tiles(F.col("size") - F.col("held")).alias("down")), "family").checkpoint()
+    rows = mixed.join(_full_sets(mixed.select("set_key"), documents, sets, words), "set_key")
+    place = lambda n: F.pmod(F.xxhash64("set_key"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = rows.where("component != main").withColumn("i", place("down")).withColumn("j", every("across"))
+    right = rows.withColumn("j", place("across")).withColumn("i", every("down"))
+    columns = ("family", "i", "j", "set_key", "component", "shingles")
+    left, right = (t.select(*columns).toDF(*columns).groupBy("family", "i", "j") for t in (left, right))
+    return left.cogroup(right).applyInPandas(lambda a, b: tile_links(a, b, min_percent), "a bigint, b bigint")
+
+
+def tile_links(left: pd.DataFrame, right: pd.DataFrame, min_percent: int) -> pd.DataFrame:
+    """Links between sets of two tables (``set_key, component, shingles``), one for each two components."""
+    if not len(left) or not len(right):
+        return pd.DataFrame({"a": [], "b": []})
+    sizes = right["shingles"].map(len).to_numpy()
+    values = np.concatenate(list(right["shingles"]))
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], np.repeat(np.arange(len(right)), sizes)[order]
+    keys, components = right["set_key"].to_numpy(), right["component"].to_numpy()
+    found = {}
+    for key, component, own in zip(left["set_key"], left["component"], left["shingles"], strict=True):
+        first, last = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
+        counts = last - first
+        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(owner[at], minlength=len(right))
+        linked = (100 * common >= min_percent * (sizes + len(own) - common)) & (components != component)
+        for j in np.flatnonzero(linked):
+            found.setdefault((component, components[j]), (key, keys[j]))
+    return pd.DataFrame(list(found.values()), columns=["a", "b"], dtype="int64")
+
+
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Group documents whose shingle sets share at least ``min_percent`` of their union.
 
@@ -152,9 +201,10 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
     for equal sets).  Documents without words are linked with nothing.  Rows that repeat an id are
     documents of their own; null ids name a group only if it has no other.
 
-    Equal sets are one node.  In every band bucket, members are first compared with two of them that
-    hash values pick; what is then still apart within a bucket is compared in full, so a large group
-    of copies costs a few comparisons a document, not one for every pair.
+    Equal sets are one node.  In every band bucket, members are first compared with three of them: one
+    that is the same in many buckets, so that a large group gathers around it, and two that differ.
+    The best links are confirmed; similar sets that are then still apart are compared in full, in
+    tiles.  So most copies in a large group cost a few comparisons each, and no pairs are listed.
     """
     shared_dir(documents.sparkSession)
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
@@ -167,17 +217,21 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
     )
     members = sets.select("set_key", F.explode("bands").alias("bucket"))
     order = F.struct(F.xxhash64("set_key", "bucket"), F.col("set_key").alias("set_key"))
-    centres = members.groupBy("bucket").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low != high")
-    shared = (
-        members.join(centres.select("bucket", F.col("low.set_key").alias("low"), F.col("high.set_key").alias("high")), "bucket").checkpoint()
+    centres = (
+        members.groupBy("bucket")
+        .agg(F.min("set_key").alias("common"), F.max("set_key").alias("last"), F.min(order).alias("low"), F.max(order).alias("high"))
+        .where("common != last")
+        .select("bucket", F.array("common", "low.set_key", "high.set_key").alias("centres"))
     )
-    stars = shared.select("set_key", F.explode(F.array("low", "high")).alias("centre")).where("set_key != centre").distinct()
-    near = _plausible(stars.select(F.col("set_key").alias("a"), F.col("centre").alias("b")), sets, min_percent)
-    best = Window.partitionBy("a").orderBy(F.col("overlap").desc(), "b")
-    first = near.withColumn("n", F.row_number().over(best)).where(F.col("n") <= FIRST_LINKS).select("a", "b")
-    links = _confirmed(_one_way(first).checkpoint(), rows, sets, words, min_percent).checkpoint()
-    apart = _plausible(_apart(shared, connected_components(links)), sets, min_percent).select("a", "b").checkpoint()
-    links = links.union(_confirmed(apart, rows, sets, words, min_percent))
+    shared = members.join(centres, "bucket").checkpoint()
+    stars = shared.select("set_key", F.explode("centres").alias("centre")).where("set_key != centre").distinct()
+    near = _estimated(stars.select(F.col("set_key").alias("a"), F.col("centre").alias("b")), sets, min_percent)
+    near = near.where(F.col("possible") | (F.col("overlap") >= FAMILY_OVERLAP)).checkpoint()
+    best = F.max_by("b", F.struct("overlap", "b"))
+    likely = F.min(F.when(F.col("overlap") >= min_percent / 100 + MARGIN, F.col("b")))
+    first = near.where("possible").groupBy("a").agg(F.array(best, F.coalesce(likely, best)).alias("b"))
+    links = _confirmed(_one_way(first.select("a", F.explode("b").alias("b"))).checkpoint(), rows, sets, words, min_percent).checkpoint()
+    links = links.union(_between_components(near, links, rows, sets, words, min_percent))
 
     groups = sets.join(connected_components(links), F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first_id", F.coalesce("component", "set_key").alias("component")
@@ -191,20 +245,3 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
 
 def _one_way(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component: all of them, once each.
-
-    In each bucket the members outside its largest component meet all members of other components,
-    so a bucket whose members mostly hang together gives few pairs.
-    """
-    labelled = shared.join(components, F.col("set_key") == F.col("node"), "left").select(
-        "bucket", "set_key", F.coalesce("component", "set_key").alias("component")
-    ).checkpoint()
-    counts = labelled.groupBy("bucket", "component").count()
-    largest = counts.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = labelled.join(largest, "bucket")
-    few = mixed.where("component != main").select("bucket", F.col("set_key").alias("a"), F.col("component").alias("component_a"))
-    pairs = few.join(mixed.select("bucket", F.col("set_key").alias("b"), "component"), "bucket").where("component != component_a")
-    return _one_way(pairs.select("a", "b"))

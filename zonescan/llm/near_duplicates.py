@@ -197,8 +197,8 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
     """Group documents whose shingle sets share at least ``min_percent`` of their union.
 
     Takes ``doc_id, text`` and returns a row per input row: ``doc_id, n_shingles, component_id``
-    (the smallest doc_id that links reach), ``kept`` (whether that is its own) and ``set_key`` (equal
-    for equal sets).  Documents without words are linked with nothing.  Rows that repeat an id are
+    (the smallest doc_id that links reach), ``kept`` (whether that is its own), ``group_key`` (one per
+    group) and ``row_key`` (a hash of id and text).  Documents without words are linked with nothing.  Rows that repeat an id are
     documents of their own; null ids name a group only if it has no other.
 
     Equal sets are one node.  In every band bucket, members are first compared with three of them: one
@@ -237,10 +237,29 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
         "set_key", "first_id", F.coalesce("component", "set_key").alias("component")
     )
     names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "component").select("set_key", "component_id")
-    joined = sketched.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(named, "set_key", "left")
+    named = groups.join(names, "component").select("set_key", "component_id", "component")
+    joined = sketched.select("doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(named, "set_key", "left")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "set_key")
+    return joined.select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+        F.coalesce("component", "row_key").alias("group_key"), "row_key",
+    )
+
+
+def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """The documents without all but one of each group of near duplicates; that one has the smallest doc_id.
+
+    All columns stay.  Documents without words stay, but repeated rows of id and text become one.
+    """
+    found = near_duplicates(documents, words, min_percent).select("row_key", "group_key", "kept").checkpoint()
+    winners = found.where("kept").groupBy("group_key").agg(F.min("row_key").alias("row_key")).select("row_key")
+    counts = found.groupBy("row_key").count()
+    losers = broadcast_if_small(counts.join(winners, "row_key", "left_anti").select(F.col("row_key").alias("loser")).checkpoint())
+    repeated = broadcast_if_small(counts.where("count > 1").select(F.col("row_key").alias("twice")).checkpoint())
+    key = F.xxhash64("doc_id", "text")
+    kept = documents.join(losers, key == F.col("loser"), "left_anti")
+    once = kept.join(repeated, key == F.col("twice"), "left_anti")
+    return once.union(kept.join(repeated, key == F.col("twice"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _one_way(pairs: DataFrame) -> DataFrame:

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from zonescan.llm import byte_pair, packing, quality, toxicity
 from zonescan.llm.exact_top_k import exact_top_k
+from zonescan.llm.hidden_markov import score_texts
 from zonescan.llm.labels import held_out
 from zonescan.llm.near_duplicates import near_duplicates
 from zonescan.llm.nearest_blocks import nearest
 from zonescan.llm.repeated_spans import remove_repeated_spans
 
 NEIGHBOURS = 20
+BATCH_ROWS = 1000
 MIN_QUALITY, MAX_TOXICITY = 0.3, 0.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder; rows go to Python tasks in small batches, as texts may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -86,3 +90,9 @@ def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", "found.score", (F.col("found.score") >= MAX_TOXICITY).cast("int").alias("predicted"),
         F.size("found.passages").alias("n_passages"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, by word frequencies and by a hidden Markov model."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", held_out("doc_id", 7, 2).alias("held_out"))
+    return score_texts(documents, documents.where("not held_out").select("text"))

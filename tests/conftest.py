@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session, the test-data folder, and small bar builders."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 import tempfile
@@ -10,17 +9,16 @@ import time
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python tasks of the local session import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, (ROOT, os.environ.get("PYTHONPATH"))))
 
 # Spark hands timestamps to Python as naive local times; pin the process to UTC so they read as UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from pyspark.sql import DataFrame, SparkSession
-
-BAR_DDL = "symbol string, ts timestamp, open double, high double, low double, close double, vol double"
-
-MONDAY = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -61,19 +59,3 @@ def sf01(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def week(i: int) -> dt.datetime:
-    """Monday of the i-th week after 2024-01-01 (naive UTC, as Spark returns it)."""
-    return (MONDAY + dt.timedelta(weeks=i)).replace(tzinfo=None)
-
-
-def make_bars(spark: SparkSession, rows, symbol: str = "AAA") -> DataFrame:
-    """Weekly bars from (open, high, low, close) tuples, one week apart, in the given order."""
-    data = [(symbol, week(i), float(o), float(h), float(lo), float(c), 1000.0) for i, (o, h, lo, c) in enumerate(rows)]
-    return spark.createDataFrame(data, BAR_DDL)
-
-
-def by_ts(df: DataFrame, *cols: str) -> list:
-    """Rows ordered by (symbol, ts) as plain tuples of the chosen columns."""
-    return [tuple(r) for r in df.orderBy("symbol", "ts").select(*cols).collect()]

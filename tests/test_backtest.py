@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import BAR_DDL, make_bars, week
+from series import BAR_DDL, make_bars, week
 from test_scan_model import _frame, _random_bars
 from zonescan.operators.ranking import competition_rank
 from zonescan.plans import backtest as B
@@ -151,8 +151,8 @@ def test_competition_rank_over_many_ranges(spark):
     [
         ("2024-03-05", dt.datetime(2024, 3, 5)),
         ("2024-03-05 00:00:00", dt.datetime(2024, 3, 5)),
-        ("05/03/2024", dt.datetime(2024, 5, 3)),  # a <= 12: month first
-        ("25/03/2024", dt.datetime(2024, 3, 25)),  # a > 12: day first
+        ("05/03/2024", dt.datetime(2024, 3, 5)),  # day first
+        ("25/03/2024", dt.datetime(2024, 3, 25)),
         ("", None),
         ("31/02/2024", None),
         ("yesterday", None),

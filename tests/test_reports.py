@@ -73,15 +73,16 @@ def test_walk_forward_uses_only_the_past(spark, sf01):
     wf = q.walk_forward_scan(spark, sf01)
     assert wf.count() > 0
     assert wf.filter(F.col("zone_ts") > F.col("as_of")).count() == 0
-    # The latest as-of point sees the whole history, so it reports what the scan reports today.
-    last = wf.groupBy("symbol").agg(F.max("as_of").alias("as_of"))
+    # The newest as-of week sees the whole history, so it reports what the scan reports today.
+    weeks = [r[0] for r in wf.select("as_of").distinct().orderBy("as_of").collect()]
+    gaps = [(b - a).days for a, b in zip(weeks, weeks[1:])]
+    assert min(gaps) == 7 and all(days % 7 == 0 for days in gaps)  # weeks without a zone have no row
     bars = q.weekly(spark, sf01)
-    final_week = bars.groupBy("symbol").agg(F.max("ts").alias("last_ts"))
-    latest = wf.join(last, ["symbol", "as_of"]).join(final_week, "symbol").filter(
-        F.col("as_of") >= F.col("last_ts")
-    ).select("symbol", "zone_ts")
-    now = Z.reported_zones(bars).select("symbol", "zone_ts")
-    assert latest.exceptAll(now).count() == 0 and now.join(latest.select("symbol").distinct(), "symbol").exceptAll(latest).count() == 0
+    columns = ["symbol", "zone_ts", "zone_low", "zone_high", "current_price"]
+    for as_of in (weeks[-1], weeks[len(weeks) // 2]):
+        then = {tuple(r) for r in wf.filter(F.col("as_of") == as_of).select(columns).collect()}
+        plain = {tuple(r) for r in Z.reported_zones(bars.filter(F.col("ts") <= as_of)).select(columns).collect()}
+        assert then == plain and then
 
 
 def test_bounce_buckets_add_up(spark, sf01):

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import by_ts, make_bars, week
+from series import by_ts, make_bars, week
 from zonescan.operators.bounce import with_bounce_flags, with_first_crossing
 from zonescan.operators.scan import annotate, leg_columns
 from zonescan.plans import zones as Z

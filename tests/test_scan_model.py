@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scan_model import annotate as model_annotate
 from scan_model import backtest as model_backtest
-from conftest import BAR_DDL, week
+from series import BAR_DDL, week
 from zonescan.operators.bounce import with_bounce_flags
 from zonescan.operators.scan import annotate
 from zonescan.plans import zones as Z

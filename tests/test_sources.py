@@ -257,7 +257,7 @@ def test_history_window_is_start_inclusive_end_exclusive(spark, sf001):
 def test_provider_columns_are_normalised_and_bad_numbers_quarantined(spark):
     # Provider rows made up for the test, with capitalised names and one unparseable close.
     rows = [
-        ("A", "1d", "2024-01-01 00:00:00", "10.5", "11", "10", "10.8", "100", dt.datetime(2024, 1, 2)),
+        ("A", "1d", "2024-01-01 00:00:00", "10.5", "11", "10", "10.8", "1000.0", dt.datetime(2024, 1, 2)),
         ("A", "1d", "2024-01-02 00:00:00", "10.8", "11", "10", "n/a", "100", dt.datetime(2024, 1, 3)),
     ]
     raw = spark.createDataFrame(
@@ -266,7 +266,10 @@ def test_provider_columns_are_normalised_and_bad_numbers_quarantined(spark):
     df = P.normalise_provider_columns(raw)
     assert df.columns == ["symbol", "interval", "bar_ts", "open", "high", "low", "close", "volume", "fetched_at"]
     assert [r["ts"] for r in P.clean_bars(df).collect()] == [dt.datetime(2024, 1, 1)]
+    assert df.orderBy("bar_ts").first()["volume"] == 1000
     assert [r["reason"] for r in P.bar_quarantine(df).collect()] == ["missing"]
+    with pytest.raises(Exception, match="close is not a number: n/a"):
+        P.normalise_provider_columns(raw, strict=True).collect()
 
 
 def test_scan_csv_is_read_as_text_and_parsed(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Walk-forward replay of the weekly scan: what it would have reported as of past weeks, and what followed.
 
-For each as-of week W of a schedule (every ``every_weeks`` weeks through the history), the scan
+For each as-of week W (by default every week of the history, up to the newest one), the scan
 runs on the bars up to W only: averages, pivots, freshness, follow-through and the current price
 all use information available at W.  Each reported zone is then followed forward on the full
 history: whether price entered the zone within the next ``horizon`` bars, and the close-to-close
@@ -8,13 +8,13 @@ return over that horizon.
 
 Execution: each bar is repeated once per as-of point at or after it (``explode`` of a bounded
 sequence, no join), and the scan windows are keyed by (as_of, symbol), so all replays run as
-stages of one plan.  The work is the number of as-of points times one scan; the schedule, not
-the data, sets that factor.
+stages of one plan.  A bar takes part in every later replay, so the work per symbol grows with the
+square of its history; ``every_weeks`` thins the schedule, counted back from the newest week.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescan.functions.text import MICROS_PER_WEEK, floor_ts
@@ -22,7 +22,7 @@ from zonescan.operators.scan import annotate, series_window
 from zonescan.params import DEFAULT, ScanParams
 from zonescan.plans.zones import score_annotated
 
-DEFAULT_EVERY_WEEKS = 13
+DEFAULT_EVERY_WEEKS = 1
 DEFAULT_HORIZON = 13
 
 
@@ -41,17 +41,14 @@ def walk_forward_scan(
     """
     step = every_weeks * MICROS_PER_WEEK
     week = F.unix_micros(floor_ts(F.col("ts"), "1wk"))
-    # The schedule: week starts congruent to the epoch-week origin modulo the step, so every
-    # symbol is replayed on the same calendar weeks.
-    first_point = week + F.pmod(F.lit(step) - F.pmod(week, F.lit(step)), F.lit(step))
-    last_week = F.max(week).over(Window.partitionBy("symbol"))
-    staged = bars.select("*", first_point.alias("_first"), last_week.alias("_last"))
-    points = F.sequence(F.col("_first"), F.greatest(F.col("_first"), F.col("_last")), F.lit(step))
+    # The schedule runs back from the newest week of the whole table, so every symbol is replayed on
+    # the same weeks, also after its own bars have stopped.
+    newest = bars.agg(F.max(week)).first()[0] or 0
+    points = F.sequence(week + F.pmod(F.lit(newest) - week, F.lit(step)), F.lit(newest), F.lit(step))
     replay = (
-        staged.select("*", F.explode(points).alias("_as_of"))
-        .filter(F.col("_as_of") <= F.col("_last"))
+        bars.select("*", F.explode(points).alias("_as_of"))
         .withColumn("as_of", F.timestamp_micros(F.col("_as_of") + F.lit(MICROS_PER_WEEK - 1)))
-        .drop("_first", "_last", "_as_of")
+        .drop("_as_of")
     )
     a = annotate(replay, params, keys=("as_of", "symbol"))
     scored = score_annotated(a, params, series_keys=("as_of", "symbol"))

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescan.operators.bars import bars_as_series, build_bars, weekly_from_daily as weekly_bars
+from zonescan.operators.joins import broadcast_if_small
 from zonescan.params import DEFAULT
 from zonescan.plans import backtest as B
 from zonescan.plans import older as O
 from zonescan.plans import report as R
 from zonescan.plans import zones as Z
-from zonescan.plans.alerts import alert_zones, zone_touch_alerts as touch_alerts
+from zonescan.plans.alerts import alert_zones, touching_trades, zone_touch_alerts as touch_alerts
 from zonescan.plans.walk_forward import walk_forward_scan as replay_scan
 from zonescan.session import shared_dir
 from zonescan.sources import members as M
@@ -336,12 +337,15 @@ def walk_forward_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_touch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First trade inside each reported weekly zone.
 
-    The zone table is small and feeds both the broadcast size check and the join, so it is
-    computed once and kept in the session's checkpoint folder.
+    Valid prints are matched with the zones first; only trades with a print inside a zone are then
+    looked up with all their copies and reduced to one row each, so the trades aren't shuffled.
     """
     shared_dir(spark)
     zones = alert_zones(Z.reported_zones(weekly(spark, data_dir))).checkpoint()
-    return touch_alerts(zones, ingest_trades(spark, data_dir))
+    trades = _t(spark, data_dir).trades
+    prints = T.validate(trades).filter(F.col("reason").isNull())
+    touching = touching_trades(zones, prints).select("trade_id").distinct().checkpoint()
+    return touch_alerts(zones, T.ingest_trades(trades.join(broadcast_if_small(touching), "trade_id", "left_semi")))
 
 
 # ---- backtest of a zone list ----------------------------------------------------------------

@@ -9,7 +9,7 @@ landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,22 +53,31 @@ PROVIDER_COLUMNS = {
 }
 
 
-def normalise_provider_columns(raw: DataFrame) -> DataFrame:
+def _number(value: Column, kind: str, name: str, strict: bool) -> Column:
+    number = value.try_cast(kind)
+    if not strict:
+        return number
+    text = F.concat(F.lit(f"{name} is not a number: "), value.cast("string"))
+    return F.when(value.isNotNull() & number.isNull(), F.raise_error(text).cast(kind)).otherwise(number)
+
+
+def normalise_provider_columns(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Provider bars with the bar-table column names and types.
 
     ``Date``/``Datetime`` (any case) become ``bar_ts``; ``Open``, ``High``, ``Low``, ``Close`` and
     ``Volume`` become lower case.  Prices are coerced to double and the volume to bigint with
     ``try_cast``, so a value that is not a number becomes NULL (and the bar is then quarantined by
-    ``clean_bars``) instead of failing the job.  Other columns are kept as they are.
+    ``clean_bars``) instead of failing the job.  With ``strict`` such a value is an error.  Other
+    columns are kept as they are.
     """
     cols = []
     for name in raw.columns:
         target = PROVIDER_COLUMNS.get(name.lower(), name)
         c = F.col(f"`{name}`")
         if target in PRICES:
-            c = c.try_cast("double")
-        elif target == "volume":
-            c = c.try_cast("bigint")
+            c = _number(c, "double", target, strict)
+        elif target == "volume":  # text such as 1000.0 is a whole number too
+            c = _number(c, "decimal(38,6)", target, strict).try_cast("bigint")
         elif target == "bar_ts":
             c = c.try_cast("timestamp")
         cols.append(c.alias(target))

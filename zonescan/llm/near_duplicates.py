@@ -151,7 +151,7 @@ def _between_components(
 
     A family is what hangs together by estimated overlaps of at least FAMILY_OVERLAP.  Its members
     outside its largest component meet all others in tiles of bounded size; a tile counts common
-    shingles through an index and passes on one link for two components, never its pairs.
+    shingles through an index and passes on only links that join components, never its pairs.
     """
     family = connected_components(near.where(F.col("overlap") >= FAMILY_OVERLAP).select("a", "b")).toDF("set_key", "family")
     members = family.join(connected_components(links).toDF("set_key", "component"), "set_key", "left").withColumn(
@@ -173,7 +173,11 @@ def _between_components(
 
 
 def tile_links(left: pd.DataFrame, right: pd.DataFrame, min_percent: int) -> pd.DataFrame:
-    """Links between sets of two tables (``set_key, component, shingles``), one for each two components."""
+    """Links that join components of sets in two tables (``set_key, component, shingles``).
+
+    Links between components that earlier ones already join are left out, so there are fewer links
+    than components.
+    """
     if not len(left) or not len(right):
         return pd.DataFrame({"a": [], "b": []})
     sizes = right["shingles"].map(len).to_numpy()
@@ -181,7 +185,13 @@ def tile_links(left: pd.DataFrame, right: pd.DataFrame, min_percent: int) -> pd.
     order = np.argsort(values, kind="stable")
     values, owner = values[order], np.repeat(np.arange(len(right)), sizes)[order]
     keys, components = right["set_key"].to_numpy(), right["component"].to_numpy()
-    found = {}
+    found, joined = [], {}
+
+    def root(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+
     for key, component, own in zip(left["set_key"], left["component"], left["shingles"], strict=True):
         first, last = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
         counts = last - first
@@ -189,8 +199,11 @@ def tile_links(left: pd.DataFrame, right: pd.DataFrame, min_percent: int) -> pd.
         common = np.bincount(owner[at], minlength=len(right))
         linked = (100 * common >= min_percent * (sizes + len(own) - common)) & (components != component)
         for j in np.flatnonzero(linked):
-            found.setdefault((component, components[j]), (key, keys[j]))
-    return pd.DataFrame(list(found.values()), columns=["a", "b"], dtype="int64")
+            here, there = root(component), root(components[j])
+            if here != there:
+                joined[max(here, there)] = min(here, there)
+                found.append((key, keys[j]))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:

@@ -52,13 +52,12 @@ def finished_bars(trades: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SE
     width = BAR_MICROS[interval]
     delay_s = width // 1_000_000 + lateness_seconds
     staged = (
-        trades.withColumn("bar_ts", floor_ts(F.col("ts"), interval))
+        _valid(trades).withColumn("bar_ts", floor_ts(F.col("ts"), interval))
         .withColumn("deadline", shift_ts(F.col("bar_ts"), width + lateness_seconds * 1_000_000))
         .withWatermark("deadline", f"{delay_s} seconds")
     )
-    valid = _valid(staged)
     late = F.col("recv_ts") > F.col("deadline")
-    observed = valid.observe(LATE_METRIC, F.count(F.when(late, F.lit(1))).alias("late_rows"))
+    observed = staged.observe(LATE_METRIC, F.count(F.when(late, F.lit(1))).alias("late_rows"))
     counted = observed.filter(~late).dropDuplicatesWithinWatermark(["trade_id"])
     order = F.struct("ts", "trade_id")
     return (
@@ -81,13 +80,14 @@ def run_finished_bars(
     bar_table: str,
     checkpoint: str,
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+    interval: str = "15m",
 ) -> int:
-    """Append finished 15-minute bars of the feed at ``source`` to the Parquet table ``bar_table``.
+    """Append finished bars (by default of 15 minutes) of the feed at ``source`` to the Parquet table ``bar_table``.
 
     Runs until the available input is processed (restartable from ``checkpoint``; the file sink
     commits each batch exactly once).  Returns the number of late rows seen in this run.
     """
-    bars = finished_bars(trade_stream(spark, source), lateness_seconds)
+    bars = finished_bars(trade_stream(spark, source), lateness_seconds, interval)
     query = (
         bars.writeStream.format("parquet")
         .outputMode("append")

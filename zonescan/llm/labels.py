@@ -24,6 +24,12 @@ def training_labels(labels: DataFrame, label: str) -> DataFrame:
     return merged.where("label = other").select("doc_id", "label")
 
 
+def label_share(labels: DataFrame, label: str) -> float:
+    """Share of label 1 among the training labels; one half without any."""
+    share = training_labels(labels, label).agg(F.avg("label")).first()[0]
+    return 0.5 if share is None else share
+
+
 def without_copies(sample: list[tuple[bytes, int]]) -> list[tuple[bytes, int]]:
     """The first of each group of near copies, so that what a copied text says by chance counts once.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonescan.llm.labels import labelled_sample
+from zonescan.llm.labels import label_share, labelled_sample
 
 STRIDE = 8  # bytes from one chunk to the next; a chunk has twice as many
 DEPTH, FILTERS = 8, 24
@@ -118,9 +118,7 @@ def fit(sample: list[tuple[bytes, int]], share: float | None = None, seed: int =
 
 def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality") -> ByteNetwork:
     """Network for a label column, fitted on at most PER_LABEL texts of each label that aren't held out."""
-    counts = {r[0]: r[1] for r in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
-    share = counts.get(1, 0) / max(1, sum(counts.values())) if counts else 0.5
-    return fit(labelled_sample(documents, labels, label, PER_LABEL, MAX_BYTES), share)
+    return fit(labelled_sample(documents, labels, label, PER_LABEL, MAX_BYTES), label_share(labels, label))
 
 
 def score_column(text: Column | str, net: ByteNetwork) -> Column:

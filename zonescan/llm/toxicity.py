@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonescan.llm.labels import labelled_sample
+from zonescan.llm.labels import label_share, labelled_sample
 
 PER_LABEL, MAX_BYTES = 3000, 20_000  # bounds of the training sample: texts per label, bytes per text
 PRIOR_TEXTS = 1.0
@@ -167,9 +167,7 @@ def _rate(scores: np.ndarray) -> float:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
     """Model for a label column, fitted on at most PER_LABEL texts of each label that aren't held out."""
-    counts = {r[0]: r[1] for r in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
-    share = counts.get(1, 0) / max(1, sum(counts.values())) if counts else 0.5
-    return fit(labelled_sample(documents, labels, label, PER_LABEL, MAX_BYTES), share)
+    return fit(labelled_sample(documents, labels, label, PER_LABEL, MAX_BYTES), label_share(labels, label))
 
 
 def toxicity_column(text: Column | str, model: ToxicityModel) -> Column:

@@ -21,7 +21,7 @@ from zonescan.session import shared_dir
 STATES = 6
 GROUPS = 2**14
 WINDOW = 256  # training cuts texts into stretches of this many tokens; scoring never does
-START_TEXTS, START_ROUNDS = 1000, 12  # a first model comes from so many texts
+START_TEXTS, START_ROUNDS = 1000, 12  # a first model comes from about so many texts
 FULL_ROUNDS = 2  # passes over all training texts
 SMOOTHING = 50.0  # tokens of the corpus average mixed into every state
 FREQUENT_WORDS = 400_000  # counts that every task holds; those of rarer words are joined
@@ -134,7 +134,8 @@ def _groups(hashes: np.ndarray) -> np.ndarray:
 
 def train(groups: DataFrame, share: np.ndarray) -> Model:
     """Fit the model to texts given as token groups (16-bit numbers in a ``binary`` column)."""
-    start = [np.frombuffer(r[0], "<u2").astype(np.int64) for r in groups.orderBy(F.xxhash64("groups")).limit(START_TEXTS).collect()]
+    drawn = F.pmod(F.xxhash64("groups"), F.lit(max(1, groups.count()))) < START_TEXTS
+    start = [np.frombuffer(r[0], "<u2").astype(np.int64) for r in groups.where(drawn).limit(2 * START_TEXTS).collect()]
     model = Model.random()
     for _ in range(START_ROUNDS):
         model = model.update(*model.expected(start), share)
@@ -177,13 +178,13 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = size[0], size[1]
 
-    by_count = {r["n"]: r["count"] for r in words.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().collect()}
-    least, held = 100_001, 0
-    for n in sorted(by_count, reverse=True):
-        if held + by_count[n] > FREQUENT_WORDS:
-            break
-        least, held = n, held + by_count[n]
-    frequent = words.where(F.col("n") >= least).toPandas().sort_values("word")
+    # Words by the power of their count, from the most frequent down, as many as the bound allows.
+    power = F.floor(8 * F.log2("n")).cast("int")
+    by_power = {r["p"]: r["count"] for r in words.groupBy(power.alias("p")).count().collect()}
+    least, held = max(by_power, default=0) + 1, 0
+    while least - 1 >= 0 and held + by_power.get(least - 1, 0) <= FREQUENT_WORDS:
+        least, held = least - 1, held + by_power.get(least - 1, 0)
+    frequent = words.where(power >= least).toPandas().sort_values("word")
     keys, counts = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
 
     group = F.col("word").bitwiseAND(F.lit(GROUPS - 1))  # the same remainder as of the unsigned hash
@@ -219,7 +220,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.monotonically_increasing_id().alias("row_id"), score(F.col("text").cast("binary")).alias("s")
     ).checkpoint()
     rare = (
-        scored.select("row_id", F.explode("s.rare").alias("word")).join(words.where(F.col("n") < least), "word")
+        scored.select("row_id", F.explode("s.rare").alias("word")).join(words.where(power < least), "word")
         .groupBy("row_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("rest"))
     )
     base = F.col("s.counted") + F.coalesce("rest", F.lit(0.0)) - F.col("s.n_tokens") * float(np.log10(total + distinct + 1))

@@ -7,13 +7,19 @@ large share of all trades is pre-reduced to one row per bar and map task before
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonescan.functions.text import floor_ts
+from zonescan.functions.text import floor_ts, utc_date
 from zonescan.params import INTERVALS
 
 
+def trade_order() -> Column:
+    """Order of trades by (ts, trade_id) as one number, which hash aggregation can hold, unlike a struct."""
+    micros = F.unix_micros("ts").cast("decimal(18,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)")
+    return (micros + F.col("trade_id").cast("decimal(19,0)")).cast("decimal(38,0)")
+
+
 def build_bars(clean_trades: DataFrame, interval: str) -> DataFrame:
     """OHLC bars of ``interval`` (15m, 1h, 1d, 1wk) from clean trades.
 
@@ -23,7 +29,7 @@ def build_bars(clean_trades: DataFrame, interval: str) -> DataFrame:
     """
     if interval not in INTERVALS:
         raise ValueError(f"unknown interval {interval!r}")
-    order = F.struct("ts", "trade_id")
+    order = trade_order()
     return (
         clean_trades.select("symbol", "ts", "trade_id", "price", "qty", floor_ts(F.col("ts"), interval).alias("bar_ts"))
         .groupBy("symbol", "bar_ts")
@@ -59,16 +65,17 @@ def weekly_from_daily(daily: DataFrame) -> DataFrame:
     )
 
 
-def write_bars(bars: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store bars hash-partitioned by symbol into ``buckets`` folders.
+def write_bars(bars: DataFrame, path: str) -> None:
+    """Store trade-built bars partitioned by UTC date; overwriting makes a re-run idempotent.
 
-    Later scans window by symbol, so grouping a symbol's bars in one folder keeps their files
-    together, while the fixed number of folders bounds the file count however many symbols exist.
+    Rows are dealt by ranges of date and symbol, so the number of files follows the data and a day
+    with very many bars is split.
     """
     (
-        bars.withColumn("symbol_bucket", F.pmod(F.xxhash64("symbol"), F.lit(buckets)))
-        .repartition("symbol_bucket")
+        bars.withColumn("bar_date", utc_date(F.col("bar_ts")))
+        .repartitionByRange("bar_date", "symbol")
+        .sortWithinPartitions("bar_date", "symbol", "bar_ts")
         .write.mode("overwrite")
-        .partitionBy("symbol_bucket")
+        .partitionBy("bar_date")
         .parquet(path)
     )

@@ -106,11 +106,12 @@ def with_trade_date(clean: DataFrame) -> DataFrame:
 def write_clean_trades(clean: DataFrame, path: str) -> None:
     """Store clean trades partitioned by UTC trade date; overwriting makes a re-run idempotent.
 
-    No shuffle by date: one date holds a whole day of every symbol, far too much for one task.
-    Each task sorts its rows by date and writes one file per date it holds.
+    Rows are dealt by ranges of date and trade_id: a large day is split over several tasks, and the
+    number of files follows the data, not tasks times dates.
     """
     (
         with_trade_date(clean)
+        .repartitionByRange("trade_date", "trade_id")
         .sortWithinPartitions("trade_date")
         .write.mode("overwrite")
         .partitionBy("trade_date")

@@ -214,8 +214,8 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
     group) and ``row_key`` (a hash of id and text).  Documents without words are linked with nothing.  Rows that repeat an id are
     documents of their own; null ids name a group only if it has no other.
 
-    Equal sets are one node.  In every band bucket, members are first compared with three of them: one
-    that is the same in many buckets, so that a large group gathers around it, and two that differ.
+    Equal sets are one node.  In every band bucket, members are first compared with two of them: one
+    that is the same in many buckets, so that a large group gathers around it, and one that differs.
     The best links are confirmed; similar sets that are then still apart are compared in full, in
     tiles.  So most copies in a large group cost a few comparisons each, and no pairs are listed.
     """
@@ -232,9 +232,9 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
     order = F.struct(F.xxhash64("set_key", "bucket"), F.col("set_key").alias("set_key"))
     centres = (
         members.groupBy("bucket")
-        .agg(F.min("set_key").alias("common"), F.max("set_key").alias("last"), F.min(order).alias("low"), F.max(order).alias("high"))
+        .agg(F.min("set_key").alias("common"), F.max("set_key").alias("last"), F.max(order).alias("high"))
         .where("common != last")
-        .select("bucket", F.array("common", "low.set_key", "high.set_key").alias("centres"))
+        .select("bucket", F.array_distinct(F.array("common", F.when(F.col("high.set_key") != F.col("common"), F.col("high.set_key")).otherwise(F.col("last")))).alias("centres"))
     )
     shared = members.join(centres, "bucket").checkpoint()
     stars = shared.select("set_key", F.explode("centres").alias("centre")).where("set_key != centre").distinct()

@@ -58,9 +58,9 @@ def render(turns: list[Turn], template: Template = marked_turns, role: str = ASS
         if not now.startswith(before):
             return template(turns), [], True
         if own == role:
-            probes = [template([*turns[:i], (own, letter)]) for letter in "ab"]
-            start = len(os.path.commonprefix(probes))
-            spans.append((start, len(now) - start - (len(probes[0]) - start - 1)))
+            added = [template([*turns[:i], (own, letter)])[len(before) :] for letter in "ab"]
+            start = len(before) + len(os.path.commonprefix(added))
+            spans.append((start, len(now) - len(before) - len(added[0]) + 1))
         before = now
     return before, spans, False
 

@@ -25,7 +25,7 @@ _FORMATTED = "struct<formatted:string,loss:array<struct<start:int,length:int>>,r
 
 def escape(text: str) -> str:
     """Keep control strings in a text from being read as such: ``<|`` becomes ``<\\|``, and so on."""
-    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+    return re.sub(r"<(\\*)\|", r"<\1\\|", text) if "|" in text else text
 
 
 def unescape(text: str) -> str:

@@ -130,6 +130,17 @@ def test_near_duplicates_equal_brute_force(spark, words):
     assert found.where("kept != (doc_id = component_id)").count() == 0
 
 
+def test_near_copies_made_of_common_words_are_all_linked(spark):
+    """Unrelated sets overlap in a third, so many share buckets; each has one near copy, at 82 %."""
+    draw, rows = random.Random(5), []
+    pool = [f"w{i}" for i in range(300)]
+    for i in range(0, 6000, 2):
+        draw.shuffle(pool)
+        rows += [(i, " ".join(pool[:150])), (i + 1, " ".join(pool[15:165]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS).repartition(8), words=1)
+    assert [r["doc_id"] for r in found.where("component_id != doc_id - doc_id % 2").collect()] == []
+
+
 def test_one_of_each_group_keeps_columns_and_null_ids(spark, odd_docs):
     copies = odd_docs.withColumns({"row_key": F.lit(1), "component": F.lit("x")})
     kept = near_duplicates.one_of_each_group(copies)

@@ -9,7 +9,7 @@ is confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,6 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE, TOP = 1.001, 2**16 - 2  # registers of 16 bits: logarithms to this base, up to this value
 RATE = 20.0
 DOUBT = 10.0  # how much likelier the best overlap may be than the threshold, as a logarithm
-FAMILY_OVERLAP = 0.5  # estimated overlap from which sets are compared in full if no links join them
 TILE_SETS = 512
 MARGIN = 0.03  # estimated overlap beyond the threshold that all but ensures a link
 _SKETCH = "struct<n_shingles:bigint,set_key:bigint,sketch:binary,bands:array<bigint>>"
@@ -145,31 +144,88 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, sets: DataFrame, words: i
 
 
 def _between_components(
-    near: DataFrame, links: DataFrame, documents: DataFrame, sets: DataFrame, words: int, min_percent: int
+    near: DataFrame, shared: DataFrame, links: DataFrame, documents: DataFrame, sets: DataFrame, words: int, min_percent: int
 ) -> DataFrame:
     """Links that join components of ``links``, from a full comparison inside each family of similar sets.
 
-    A family is what hangs together by estimated overlaps of at least FAMILY_OVERLAP.  Its members
-    outside its largest component meet all others in tiles of bounded size; a tile counts common
-    shingles through an index and passes on only links that join components, never its pairs.
+    A family is what hangs together by pairs whose sketches allow the threshold: those of ``near``, and
+    those among all members of each band bucket.
     """
-    family = connected_components(near.where(F.col("overlap") >= FAMILY_OVERLAP).select("a", "b")).toDF("set_key", "family")
-    members = family.join(connected_components(links).toDF("set_key", "component"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    ).checkpoint()
+    components = connected_components(links).toDF("set_key", "component")
+    # In smaller buckets, the two centres meet all others.
+    crowded = shared.groupBy("bucket").count().where("count > 3").select("bucket")
+    members = shared.join(crowded, "bucket").select(F.col("bucket").alias("family"), "set_key")
+    sketches = sets.select("set_key", "n_shingles", "sketch")
+    alike = _in_tiles(members, components, lambda _: sketches, lambda a, b: tile_candidates(a, b, min_percent)).checkpoint()
+    family = connected_components(near.select("a", "b").union(alike)).toDF("set_key", "family")
+    full = lambda nodes: _full_sets(nodes, documents, sets, words)
+    return _in_tiles(family, components, full, lambda a, b: tile_links(a, b, min_percent))
+
+
+def _in_tiles(
+    members: DataFrame, components: DataFrame, content: Callable[[DataFrame], DataFrame], compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
+) -> DataFrame:
+    """Pairs ``a, b`` that ``compare`` finds between components inside each family.
+
+    Takes ``family, set_key``; ``content`` gives further columns for a table of ``set_key``.  Members
+    outside a family's largest component meet all others in tiles of bounded size; a tile passes on
+    only pairs that join components, never all of its pairs.
+    """
+    members = members.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key")).checkpoint()
     parts = members.groupBy("family", "component").count()
     main = F.max_by("component", F.struct("count", "component")).alias("main")
     open_families = parts.groupBy("family").agg(main, F.sum("count").alias("size"), F.max("count").alias("held")).where("size > held")
     tiles = lambda n: F.ceil(n / TILE_SETS).cast("int")
     mixed = members.join(open_families.select("family", "main", tiles(F.col("size")).alias("across"), tiles(F.col("size") - F.col("held")).alias("down")), "family").checkpoint()
-    rows = mixed.join(_full_sets(mixed.select("set_key"), documents, sets, words), "set_key")
+    found = content(mixed.select("set_key"))
+    rows = mixed.join(found, "set_key")
     place = lambda n: F.pmod(F.xxhash64("set_key"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = rows.where("component != main").withColumn("i", place("down")).withColumn("j", every("across"))
     right = rows.withColumn("j", place("across")).withColumn("i", every("down"))
-    columns = ("family", "i", "j", "set_key", "component", "shingles")
+    columns = ("family", "i", "j", "component", *found.columns)
     left, right = (t.select(*columns).toDF(*columns).groupBy("family", "i", "j") for t in (left, right))
-    return left.cogroup(right).applyInPandas(lambda a, b: tile_links(a, b, min_percent), "a bigint, b bigint")
+    return left.cogroup(right).applyInPandas(compare, "a bigint, b bigint")
+
+
+class _Joined:
+    """Components that pairs found so far have joined."""
+
+    def __init__(self) -> None:
+        self.parents: dict[int, int] = {}
+
+    def root(self, component: int) -> int:
+        while component in self.parents:
+            component = self.parents[component]
+        return component
+
+    def join(self, one: int, other: int) -> bool:
+        """Join two components; false if they were one already."""
+        one, other = self.root(one), self.root(other)
+        if one != other:
+            self.parents[max(one, other)] = min(one, other)
+        return one != other
+
+
+def tile_candidates(left: pd.DataFrame, right: pd.DataFrame, min_percent: int) -> pd.DataFrame:
+    """Pairs of sets in two tables (``set_key, component, n_shingles, sketch``) that may reach the threshold.
+
+    Sets agree in a register about as often as they overlap; pairs stay unless they agree in fewer than
+    six standard deviations below the threshold's mean.  Pairs between components that earlier ones
+    already join are left out.
+    """
+    found, joined = [], _Joined()
+    if len(left) and len(right):
+        share = min_percent / 100
+        least = REGISTERS * share - 6 * np.sqrt(REGISTERS * share * (1 - share))
+        ours, theirs = (np.frombuffer(b"".join(t["sketch"]), "<u2").reshape(-1, REGISTERS) for t in (left, right))
+        keys, components, sizes = (right[c].to_numpy() for c in ("set_key", "component", "n_shingles"))
+        for key, component, size, own in zip(left["set_key"], left["component"], left["n_shingles"], ours, strict=True):
+            fits = (components != component) & (100 * np.minimum(sizes, size) >= min_percent * np.maximum(sizes, size))
+            for j in np.flatnonzero(fits & (np.count_nonzero(theirs == own, axis=1) >= least)):
+                if joined.join(component, components[j]):
+                    found.append((key, keys[j]))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def tile_links(left: pd.DataFrame, right: pd.DataFrame, min_percent: int) -> pd.DataFrame:
@@ -185,12 +241,7 @@ def tile_links(left: pd.DataFrame, right: pd.DataFrame, min_percent: int) -> pd.
     order = np.argsort(values, kind="stable")
     values, owner = values[order], np.repeat(np.arange(len(right)), sizes)[order]
     keys, components = right["set_key"].to_numpy(), right["component"].to_numpy()
-    found, joined = [], {}
-
-    def root(component: int) -> int:
-        while component in joined:
-            component = joined[component]
-        return component
+    found, joined = [], _Joined()
 
     for key, component, own in zip(left["set_key"], left["component"], left["shingles"], strict=True):
         first, last = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
@@ -199,9 +250,7 @@ def tile_links(left: pd.DataFrame, right: pd.DataFrame, min_percent: int) -> pd.
         common = np.bincount(owner[at], minlength=len(right))
         linked = (100 * common >= min_percent * (sizes + len(own) - common)) & (components != component)
         for j in np.flatnonzero(linked):
-            here, there = root(component), root(components[j])
-            if here != there:
-                joined[max(here, there)] = min(here, there)
+            if joined.join(component, components[j]):
                 found.append((key, keys[j]))
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
@@ -216,8 +265,9 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
 
     Equal sets are one node.  In every band bucket, members are first compared with two of them: one
     that is the same in many buckets, so that a large group gathers around it, and one that differs.
-    The best links are confirmed; similar sets that are then still apart are compared in full, in
-    tiles.  So most copies in a large group cost a few comparisons each, and no pairs are listed.
+    The best links are confirmed.  Members of a bucket that are then still apart meet each other by
+    their sketches, and what may reach the threshold is compared in full, both in tiles.  So most
+    copies in a large group cost a few comparisons each, and no pairs are listed.
     """
     shared_dir(documents.sparkSession)
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
@@ -239,12 +289,12 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
     shared = members.join(centres, "bucket").checkpoint()
     stars = shared.select("set_key", F.explode("centres").alias("centre")).where("set_key != centre").distinct()
     near = _estimated(stars.select(F.col("set_key").alias("a"), F.col("centre").alias("b")), sets, min_percent)
-    near = near.where(F.col("possible") | (F.col("overlap") >= FAMILY_OVERLAP)).checkpoint()
+    near = near.where("possible").checkpoint()
     best = F.max_by("b", F.struct("overlap", "b"))
     likely = F.min(F.when(F.col("overlap") >= min_percent / 100 + MARGIN, F.col("b")))
-    first = near.where("possible").groupBy("a").agg(F.array(best, F.coalesce(likely, best)).alias("b"))
+    first = near.groupBy("a").agg(F.array(best, F.coalesce(likely, best)).alias("b"))
     links = _confirmed(_one_way(first.select("a", F.explode("b").alias("b"))).checkpoint(), rows, sets, words, min_percent).checkpoint()
-    links = links.union(_between_components(near, links, rows, sets, words, min_percent))
+    links = links.union(_between_components(near, shared, links, rows, sets, words, min_percent))
 
     groups = sets.join(connected_components(links), F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first_id", F.coalesce("component", "set_key").alias("component")

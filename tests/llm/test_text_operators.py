@@ -169,6 +169,13 @@ def test_repeated_passages_go_everywhere_but_at_their_first_place(spark):
     assert repeated_spans.remove_repeated_spans(docs.limit(0)).count() == 0
 
 
+def test_passages_in_text_without_punctuation_share_a_run():
+    flat = lambda seed, n: prose(seed, 20).replace(".", "").lower().split()[:n]
+    for i in range(0, 300, 3):
+        one, other = (" ".join(flat(i + k, 70 + k) + flat(i, 51) + flat(i + k + 1000, 60)).encode() for k in (1, 2))
+        assert np.intersect1d(repeated_spans.runs(one, 20)[0], repeated_spans.runs(other, 20)[0]).size
+
+
 @pytest.mark.parametrize("text", [t for t in ODD if t] + [prose(1, 40), "no stop " * 200])
 def test_sentences_join_to_the_text(text):
     data = text.encode()

@@ -13,14 +13,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonescan.llm.words import mix
+from zonescan.llm.words import hash_words, mix
 from zonescan.session import shared_dir
 
 RUN_WORDS = 20
 LONG_SENTENCE_WORDS = 40
+CUT_WORDS = 8  # most words between cuts in longer ones; any 51 words that repeat there hold a whole run
 _RUNS = "array<struct<run:bigint,first:int,last:int>>"
 
 _SPACE, _STOP = (np.isin(np.arange(256), list(signs)) for signs in (b" \t\n\r\x0b\x0c", b".!?"))
@@ -34,7 +36,8 @@ def sentence_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
     A sentence ends with ``.``, ``!`` or ``?`` before white space, or with its line; the white space
     after it belongs to it.  Longer sentences than LONG_SENTENCE_WORDS, as in text without punctuation,
-    are also cut before words that their first letters pick, so equal passages are cut alike.
+    are also cut before the word with the smallest hash among any CUT_WORDS neighbours, so equal
+    passages are cut alike but for their edges.
     Joined, the sentences give the text.
     """
     data = np.frombuffer(text, np.uint8)
@@ -49,10 +52,12 @@ def sentence_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     after = np.searchsorted(at, np.flatnonzero(ends), side="right")
     starts = at[np.unique(after[after < len(at)])]
     starts = np.concatenate(([0], starts[words[starts] > 0], [len(data)]))
-    long = np.diff(words[starts]) > LONG_SENTENCE_WORDS
-    if long.any():
-        picked = at[(data[at].astype(np.int64) * 31 + data[np.minimum(at + 1, len(data) - 1)]) % 8 == 0]
-        starts = np.union1d(starts, picked[long[np.searchsorted(starts, picked, side="right") - 1]])
+    picked = []
+    for i in np.flatnonzero(np.diff(words[starts]) > LONG_SENTENCE_WORDS):
+        least = sliding_window_view(hash_words(text[starts[i] : starts[i + 1]].split()), CUT_WORDS).argmin(axis=1)
+        picked.append(at[words[starts[i]] + np.unique(np.arange(len(least)) + least)])
+    if picked:
+        starts = np.union1d(starts, np.concatenate(picked))
     return starts, words[starts]
 
 

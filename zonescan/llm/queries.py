@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from hashlib import sha256
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonescan.llm import byte_pair, packing, quality, toxicity
+from zonescan.llm import byte_pair, packing, quality, token_alignment, toxicity
 from zonescan.llm.exact_top_k import exact_top_k
 from zonescan.llm.hidden_markov import score_texts
 from zonescan.llm.labels import held_out
 from zonescan.llm.near_duplicates import near_duplicates
 from zonescan.llm.nearest_blocks import nearest
 from zonescan.llm.repeated_spans import remove_repeated_spans
+from zonescan.session import shared_dir
 
 NEIGHBOURS = 20
 BATCH_ROWS = 1000
@@ -96,3 +102,38 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, by word frequencies and by a hidden Markov model."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", held_out("doc_id", 7, 2).alias("held_out"))
     return score_texts(documents, documents.where("not held_out").select("text"))
+
+
+def _groups_sha256(aligned: Column | str, ids: int) -> Column:
+    """Digest of a text's token groups written as text; empty without tokens."""
+
+    @F.arrow_udf("string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = token_alignment.id_words(ids)
+        for batch in batches:
+            parts = [[v.values.to_numpy(zero_copy_only=False) for v in batch.field(name)] for name in ("a", "b", "a_ends", "b_ends")]
+            yield pa.array([sha256(token_alignment.groups_text(*p, words)).hexdigest() if len(p[0]) else "" for p in zip(*parts, strict=True)], pa.string())
+
+    return digest(F.col(aligned) if isinstance(aligned, str) else aligned)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual the pairs of linked ids are."""
+    vocab = byte_pair.read_vocab(byte_pair.default_vocab_path())
+    aligned = read_table(spark, folder, "documents").select(
+        "doc_id", token_alignment.alignment_column("text", vocab, token_alignment.default_model_path()).alias("tokens")
+    )
+    path = f"{shared_dir(spark)}/aligned-{uuid4().hex}"
+    aligned.select(
+        "doc_id",
+        F.monotonically_increasing_id().alias("row"),
+        *(F.size(f"tokens.{c}").cast("bigint").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_ends", "n_groups"))),
+        _groups_sha256("tokens", len(vocab.token_bytes)).alias("groups_sha256"),
+        token_alignment.links_column("tokens").alias("links"),
+    ).write.parquet(path)
+    found = spark.read.parquet(path)
+    scored = found.drop("links").withColumn("n_links", F.col("n_groups")).join(token_alignment.score_links(found, "row"), "row", "left")
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_best", "count_sum")), "groups_sha256",
+    )

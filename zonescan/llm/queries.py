@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from zonescan.llm import byte_pair, packing, quality, token_alignment, toxicity
 from zonescan.llm.exact_top_k import exact_top_k
+from zonescan.llm.hard_negatives import hard_negatives
 from zonescan.llm.hidden_markov import score_texts
 from zonescan.llm.labels import held_out
 from zonescan.llm.near_duplicates import near_duplicates
 from zonescan.llm.nearest_blocks import nearest
 from zonescan.llm.repeated_spans import remove_repeated_spans
+from zonescan.llm.repetition import repeats_too_much, repetition_column
 from zonescan.session import shared_dir
 
 NEIGHBOURS = 20
 BATCH_ROWS = 1000
 MIN_QUALITY, MAX_TOXICITY = 0.3, 0.5
+MIN_WORDS, MAX_REPEATED_PCT = 50, 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,3 +140,24 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
         *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_best", "count_sum")), "groups_sha256",
     )
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and repetition measures of every document, and whether it passes the rules on them."""
+    found = read_table(spark, folder, "documents").select("doc_id", repetition_column("text").alias("found"))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
+    return found.select("doc_id", "found.*", repeats_too_much(F.col("found")).alias("repeats")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & ~F.col("repeats")).alias("kept"), "covered_words", "longest_repeat",
+    )
+
+
+def mined_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of another label that score a little less than an anchor's nearest rows of its own label.
+
+    Every fiftieth id is an anchor.  Every seventh id gets the next label first, so that labels aren't
+    merely a function of the vector.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives(rows.where(F.col("id") % 50 == 0), rows, scale=256)

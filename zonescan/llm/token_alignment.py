@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -102,19 +103,20 @@ class Aligner:
         return [" " + text]
 
     def learn(self, words: list[str]) -> None:
-        ids_a, ids_b, same = [], [], []
-        for word, b in zip(words, self.encode_b([w.removeprefix(" ") for w in words], num_threads=1), strict=True):
-            written = word if word[:1] in (" ", "\n") else " " + word
-            if word[:1] == "\n":
-                b = b[1:]  # the space that the model puts before every text
-            ids_a.append(self.encode_a(written))
-            ids_b.append(b)
-            same.append(b"".join(map(self.b_bytes.__getitem__, b)) == written.encode())
+        written = [w if w[:1] in (" ", "\n") else " " + w for w in words]
+        ids_a = [*map(self.encode_a, written)]
+        ids_b = self.encode_b([w.removeprefix(" ") for w in words], num_threads=1)
+        # The model puts a space before every text, which a word after a newline doesn't have.
+        ids_b = [b[1:] if w[:1] == "\n" else b for w, b in zip(words, ids_b, strict=True)]
+        same = np.ones(len(words), bool)
+        if b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(ids_b))) != "".join(written).encode():
+            same[:] = [b"".join(map(self.b_bytes.__getitem__, b)) == w.encode() for w, b in zip(written, ids_b, strict=True)]
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.chars += sum(map(len, words))
         self.same = np.append(self.same, same)
-        self.ids = tuple(np.concatenate([old, *(np.array(i, np.int32) for i in new)]) for old, new in zip(self.ids, (ids_a, ids_b), strict=True))
-        self.counts = tuple(np.append(old, [*map(len, new)]) for old, new in zip(self.counts, (ids_a, ids_b), strict=True))
+        new = ids_a, ids_b
+        self.ids = tuple(np.append(old, np.fromiter(chain.from_iterable(ids), np.int32)) for old, ids in zip(self.ids, new, strict=True))
+        self.counts = tuple(np.append(old, np.fromiter(map(len, ids), np.int64)) for old, ids in zip(self.counts, new, strict=True))
 
     def align(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Flat arrays ``a, b, a_ends, b_ends`` over all texts, and how many values of each a text has.
@@ -125,11 +127,11 @@ class Aligner:
         if self.chars > MAX_KEPT_CHARS:
             self.forget()
         split = [self.words(t) if t else [] for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
+        new = list(set(chain.from_iterable(split)) - self.known.keys())
         if new:
             self.learn(new)
         per_text = np.fromiter(map(len, split), np.int64, len(split))
-        at = np.fromiter((i for words in split for i in map(self.known.__getitem__, words)), np.int64, per_text.sum())
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, per_text.sum())
         owner = np.repeat(np.arange(len(texts)), per_text)
         whole = np.bincount(owner[~self.same[at]], minlength=len(texts)) == 0
         at, owner = at[whole[owner]], owner[whole[owner]]

@@ -58,14 +58,16 @@ def test_alignment_equals_plain_comparison(spark):
         links.update(own)
         expected[n] = (a, b, *at, own)
     docs = spark.createDataFrame([(n, t) for n, t in enumerate(SPECIAL_TEXTS)], "n int, text string")
-    aligned = docs.select("n", token_alignment.alignment_column("text", vocab, token_alignment.default_model_path()).alias("x"))
+    model = token_alignment.default_model_path()
+    aligned = docs.select("n", token_alignment.alignment_column("text", vocab, model).alias("x"))
     for row in aligned.collect():
         assert (row.x.a, row.x.b, row.x.a_ends, row.x.b_ends) == expected[row.n][:4], SPECIAL_TEXTS[row.n]
 
     highest = defaultdict(int)
     for (_, b), uses in links.items():
         highest[b] = max(highest[b], uses)
-    scored = token_alignment.score_links(aligned.select("n", token_alignment.links_column("x").alias("links")), "n")
+    linked = token_alignment.alignment_column("text", vocab, model, token_alignment.linked_ids, token_alignment.LINKS)
+    scored = token_alignment.score_links(docs.select("n", linked.alias("links")), "n")
     assert {r.n: (r.n_best, r.count_sum) for r in scored.collect()} == {
         n: (sum(links[p] == highest[p[1]] for p in e[4]), sum(links[p] for p in e[4])) for n, e in expected.items() if e[4]
     }
@@ -74,7 +76,7 @@ def test_alignment_equals_plain_comparison(spark):
 def test_rare_links_are_looked_up_too(spark, monkeypatch):
     monkeypatch.setattr(token_alignment, "FREQUENT_SHARE", 3)
     rows = [(1, [(1, 1, 5), (2, 1, 1)]), (2, [(1, 1, 2), (3, 2, 1)])]
-    linked = spark.createDataFrame(rows, f"n int, links {token_alignment.LINK}")
+    linked = spark.createDataFrame(rows, f"n int, links {token_alignment.LINKS}")
     assert {tuple(r) for r in token_alignment.score_links(linked, "n").collect()} == {(1, 5, 36), (2, 3, 15)}
 
 

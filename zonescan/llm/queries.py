@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import sha256
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescan.llm import byte_pair, packing, quality, token_alignment, toxicity
@@ -107,33 +106,32 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(documents, documents.where("not held_out").select("text"))
 
 
-def _groups_sha256(aligned: Column | str, ids: int) -> Column:
-    """Digest of a text's token groups written as text; empty without tokens."""
+def _alignment_digest(ids: int):
+    """Counts, a digest of the token groups written as text (empty without tokens), and the linked ids."""
+    words = token_alignment.id_words(ids)
+    names = "a", "b", "a_ends", "b_ends"
 
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = token_alignment.id_words(ids)
-        for batch in batches:
-            parts = [[v.values.to_numpy(zero_copy_only=False) for v in batch.field(name)] for name in ("a", "b", "a_ends", "b_ends")]
-            yield pa.array([sha256(token_alignment.groups_text(*p, words)).hexdigest() if len(p[0]) else "" for p in zip(*parts, strict=True)], pa.string())
+    def digest(aligned: pa.StructArray) -> pa.StructArray:
+        lists = [[v.values.to_numpy(zero_copy_only=False) for v in aligned.field(name)] for name in names]
+        texts = [sha256(token_alignment.groups_text(*p, words)).hexdigest() if len(p[0]) else "" for p in zip(*lists, strict=True)]
+        counts = [aligned.field(name).value_lengths().cast(pa.int64()) for name in names[:3]]
+        return pa.StructArray.from_arrays(
+            [*counts, pa.array(texts, pa.string()), token_alignment.linked_ids(aligned)], ["n_a", "n_b", "n_groups", "groups_sha256", "links"]
+        )
 
-    return digest(F.col(aligned) if isinstance(aligned, str) else aligned)
+    return digest
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual the pairs of linked ids are."""
     vocab = byte_pair.read_vocab(byte_pair.default_vocab_path())
-    aligned = read_table(spark, folder, "documents").select(
-        "doc_id", token_alignment.alignment_column("text", vocab, token_alignment.default_model_path()).alias("tokens")
+    found = token_alignment.alignment_column(
+        "text", vocab, token_alignment.default_model_path(), _alignment_digest(len(vocab.token_bytes)),
+        f"struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups_sha256:string,links:{token_alignment.LINKS}>",
     )
     path = f"{shared_dir(spark)}/aligned-{uuid4().hex}"
-    aligned.select(
-        "doc_id",
-        F.monotonically_increasing_id().alias("row"),
-        *(F.size(f"tokens.{c}").cast("bigint").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_ends", "n_groups"))),
-        _groups_sha256("tokens", len(vocab.token_bytes)).alias("groups_sha256"),
-        token_alignment.links_column("tokens").alias("links"),
-    ).write.parquet(path)
+    aligned = read_table(spark, folder, "documents").select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found"))
+    aligned.select("doc_id", "row", "found.*").write.parquet(path)
     found = spark.read.parquet(path)
     scored = found.drop("links").withColumn("n_links", F.col("n_groups")).join(token_alignment.score_links(found, "row"), "row", "left")
     return scored.select(

@@ -10,7 +10,7 @@ of pieces is put together from the shared ends on both sides.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -23,11 +23,11 @@ from zonescan.session import shared_dir
 
 MODEL_FILE = "piece_bpe_32k.model"
 PIECE_STEPS = 64
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 MAX_KEPT_CHARS = 4_000_000
 FREQUENT_SHARE = 200_000
 ALIGNED = "struct<a:array<int>,b:array<int>,a_ends:array<int>,b_ends:array<int>>"
-LINK = "array<struct<a:int,b:int,uses:int>>"
+LINKS = "array<struct<a:int,b:int,uses:int>>"
 _SPACE_MARK = "▁"
 
 
@@ -166,22 +166,29 @@ def _parts(texts: list[str], size: int = CHUNK_CHARS) -> Iterator[list[str]]:
     yield part
 
 
-def alignment_column(text: Column | str, vocab: Vocab, model_path: str) -> Column:
+def alignment_column(
+    text: Column | str, vocab: Vocab, model_path: str, summary: Callable[[pa.StructArray], pa.Array] | None = None, schema: str = ALIGNED
+) -> Column:
     """Tokens of a space and the text by both tokenizers, and how many of each end at every shared end.
 
     ``a`` and ``b`` are the ids; group ``g`` holds the tokens from ``a_ends[g-1]`` to ``a_ends[g]`` and
     from ``b_ends[g-1]`` to ``b_ends[g]``.  Special strings in a text are plain text.  A null or empty
     text has no tokens, nor has a text that the second tokenizer changes, as one holding its space mark.
+
+    With ``summary``, the column holds what that function makes of these arrays, of type ``schema``; the
+    arrays then never leave the Python task.
     """
 
-    @F.arrow_udf(ALIGNED)
+    @F.arrow_udf(schema)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = Aligner(vocab, model_path)
         for batch in batches:
             made = []
             for part in _parts([t or "" for t in batch.to_pylist()]):
                 flat, sizes = own.align(part)
-                made.append(pa.StructArray.from_arrays([_lists(v, n) for v, n in zip(flat, sizes, strict=True)], ["a", "b", "a_ends", "b_ends"]))
+                lists = [_lists(v, n) for v, n in zip(flat, sizes, strict=True)]
+                aligned = pa.StructArray.from_arrays(lists, ["a", "b", "a_ends", "b_ends"])
+                made.append(summary(aligned) if summary else aligned)
             yield pa.concat_arrays(made)
 
     return align(F.col(text) if isinstance(text, str) else text)
@@ -191,32 +198,27 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, pa.int32()))
 
 
-def links_column(aligned: Column | str) -> Column:
-    """Distinct pairs of ids whose tokens end together in a text, and how often each does."""
-
-    @F.arrow_udf(LINK)
-    def link(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ids = []
-            for name in "ab":
-                tokens, ends = batch.field(name), batch.field(f"{name}_ends")
-                starts = tokens.offsets.to_numpy()[:-1]
-                ids.append(tokens.values.to_numpy()[np.repeat(starts, ends.value_lengths()) + ends.flatten().to_numpy() - 1].astype(np.int64))
-            groups = ends.value_lengths().to_numpy()
-            order = np.lexsort((ids[0], ids[1], np.repeat(np.arange(len(batch)), groups)))
-            row, a, b = (v[order] for v in (np.repeat(np.arange(len(batch)), groups), *ids))
-            first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (a[1:] != a[:-1]) | (b[1:] != b[:-1])))) if len(row) else row
-            uses = np.diff(np.append(first, len(row)))
-            pairs = pa.StructArray.from_arrays([pa.array(v, pa.int32()) for v in (a[first], b[first], uses)], ["a", "b", "uses"])
-            yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(row[first], minlength=len(batch)))), pa.int32()), pairs)
-
-    return link(F.col(aligned) if isinstance(aligned, str) else aligned)
+def linked_ids(aligned: pa.StructArray) -> pa.ListArray:
+    """Distinct pairs of ids whose tokens end together in a text, and how often each does (``LINKS``)."""
+    ids = []
+    for name in "ab":
+        tokens, ends = aligned.field(name), aligned.field(f"{name}_ends")
+        starts, groups = tokens.offsets.to_numpy()[:-1], ends.value_lengths().to_numpy()
+        ids.append(tokens.values.to_numpy()[np.repeat(starts, groups) + ends.flatten().to_numpy() - 1].astype(np.int64))
+    row = np.repeat(np.arange(len(aligned)), groups)
+    order = np.lexsort((*ids, row))
+    row, a, b = row[order], ids[0][order], ids[1][order]
+    first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(a) != 0) | (np.diff(b) != 0))[: len(row)])
+    uses = np.diff(np.append(first, len(row)))
+    pairs = pa.StructArray.from_arrays([pa.array(v, pa.int32()) for v in (a[first], b[first], uses)], ["a", "b", "uses"])
+    ends = np.append(0, np.cumsum(np.bincount(row[first], minlength=len(aligned))))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
 
 
 def score_links(linked: DataFrame, key: str) -> DataFrame:
     """How well established each row's links are: ``key, n_best, count_sum``, for rows that have links.
 
-    ``linked`` has the unique column ``key`` and ``links`` (as by ``links_column``), and is read several
+    ``linked`` has the unique column ``key`` and ``links`` (as by ``linked_ids``), and is read several
     times.  A pair's count is the number of its links in all rows.  ``count_sum`` adds the counts of a
     row's links; ``n_best`` counts links whose count is the highest of any pair with their ``b``.
 

@@ -242,8 +242,48 @@ def test_markov_scores_equal_plain_sums(spark):
     assert hidden_markov.score_texts(docs, docs.limit(0).select("text")).count() == len(rows)
 
 
+def test_markov_scores_do_not_tell_unseen_words_apart(spark):
+    rows = [(i, prose(i % 7, 4)) for i in range(40)] + [(100 + i, f"{prose(1, 1)} unseen{i} {prose(2, 1)}") for i in range(20)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = hidden_markov.score_texts(docs.where("doc_id >= 100"), docs.where("doc_id < 40").select("text")).collect()
+    assert len({round(r["score"], 9) for r in found}) == 1 == len({round(r["base_score"], 9) for r in found})
+
+
+def test_markov_states_share_out_all_probability():
+    counts = np.array([900, 300, 40, 7, 1])
+    words = hidden_markov.FrequentWords.grouped(np.arange(5) * 977, counts)
+    total, distinct = counts.sum() + 4, 7  # two rarer words aren't held
+    share, added = words.shares(total, distinct)
+    draw = np.random.default_rng(1)
+    texts = [draw.choice(words.groups, 50) for _ in range(20)] + [np.zeros(3, np.int64)]
+    model = hidden_markov.Model.random(len(share))
+    for _ in range(3):
+        model = model.update(*model.expected(texts), share, added)
+        np.testing.assert_allclose(share @ model.favour, 1)
+        np.testing.assert_allclose([model.start.sum(), *model.change.sum(axis=1)], 1)
+
+
+def test_baum_welch_counts_equal_a_sum_over_all_paths():
+    model = hidden_markov.Model.random(10, states=2)
+    model.start = np.array([0.3, 0.7])
+    texts = [np.array(t) for t in ([5, 2, 2, 7], [1, 9])]
+    start, change, groups = np.zeros(2), np.zeros((2, 2)), np.zeros((10, 2))
+    for text in texts:
+        paths = {}
+        for path in np.ndindex(*[2] * len(text)):
+            p = model.start[path[0]] * np.prod(model.favour[text, path])
+            paths[path] = p * np.prod([model.change[a, b] for a, b in zip(path, path[1:])])
+        for path, p in paths.items():
+            p /= sum(paths.values())
+            start[path[0]] += p
+            np.add.at(change, (path[:-1], path[1:]), p)
+            np.add.at(groups, (text, path), p)
+    for got, expected in zip(model.expected(texts), (start, change, groups), strict=True):
+        np.testing.assert_allclose(got, expected, atol=1e-12)
+
+
 def test_forward_recursion_equals_a_sum_over_all_paths():
-    model = hidden_markov.Model.random(states=3)
+    model = hidden_markov.Model.random(10, states=3)
     texts = [np.array(t) for t in ([5], [1, 2, 3, 1], [9, 9])]
     for text, got in zip(texts, model.log10_ratio(texts)):
         total = 0.0

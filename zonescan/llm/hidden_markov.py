@@ -1,8 +1,10 @@
 """Language-model scores of whole texts from a hidden Markov model over words.
 
 A word's probability in a state is its corpus frequency times how much the state favours the word's
-hash group, so the model's size is fixed while the counts cover every word.  Baum-Welch counts are
-summed over all partitions; a scaled forward recursion then gives the exact probability of a text.
+group.  Each word that the corpus has often enough is a group of its own, so the model grows with the
+corpus; other frequent words share hash groups, and all the rest, unseen words included, are one group.
+Baum-Welch counts are summed over all partitions; a scaled forward recursion then gives the exact
+probability of a text.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from zonescan.llm.words import hash_words, split_words
 from zonescan.session import shared_dir
 
 STATES = 6
-GROUPS = 2**14
+OWN_COUNT = 200  # words with so many tokens have state counts of their own
+SHARED_GROUPS = 2**13  # for less usual words, by hash
 WINDOW = 256  # training cuts texts into stretches of this many tokens; scoring never does
 START_TEXTS, START_ROUNDS = 1000, 12  # a first model comes from about so many texts
 FULL_ROUNDS = 2  # passes over all training texts
@@ -43,14 +46,19 @@ class Model:
     favour: np.ndarray  # group, state
 
     @classmethod
-    def random(cls, states: int = STATES) -> Model:
+    def random(cls, groups: int, states: int = STATES) -> Model:
         draw = np.random.default_rng(3)
         change = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-        return cls(np.full(states, 1 / states), change, draw.uniform(0.5, 1.5, (GROUPS, states)))
+        return cls(np.full(states, 1 / states), change, draw.uniform(0.5, 1.5, (groups, states)))
 
-    def update(self, start: np.ndarray, change: np.ndarray, groups: np.ndarray, share: np.ndarray) -> Model:
-        """Model for expected counts; ``share`` is each group's part of the corpus."""
-        mixed = (groups + SMOOTHING * share[:, None]) / (groups.sum(axis=0) + SMOOTHING)
+    def update(self, start: np.ndarray, change: np.ndarray, groups: np.ndarray, share: np.ndarray, added: np.ndarray) -> Model:
+        """Model for expected counts; ``share`` is each group's part of the add-one counts.
+
+        ``added`` is what counting one more of every word adds to a group, for each token of the corpus.
+        States get it too, so that all of them together give words their corpus frequency.
+        """
+        tokens = groups.sum(axis=0)
+        mixed = (groups + tokens * added[:, None] + SMOOTHING * share[:, None]) / (tokens * (1 + added.sum()) + SMOOTHING)
         favour = np.divide(mixed, share[:, None], out=np.ones_like(mixed), where=share[:, None] > 0)
         return Model((start + 1) / (start + 1).sum(), (change + 1) / (change + 1).sum(axis=1, keepdims=True), favour)
 
@@ -72,18 +80,23 @@ class Model:
         return out
 
     def expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts: first states, changes, and groups by state, over windows of the texts."""
-        k, windows = len(self.start), [t[i : i + WINDOW] for t in texts for i in range(0, len(t), WINDOW)]
-        windows.sort(key=len, reverse=True)
+        """Baum-Welch counts: first states, changes, and groups by state, over windows of the texts.
+
+        Only the first window of a text counts for first states; others begin in the long-run states.
+        """
+        k, groups = len(self.start), len(self.favour)
+        cut = sorted(((t[i : i + WINDOW], i == 0) for t in texts for i in range(0, len(t), WINDOW)), key=lambda w: -len(w[0]))
+        if not cut:
+            return np.zeros(k), np.zeros((k, k)), np.zeros((groups, k))
+        windows, first = [w for w, _ in cut], np.array([f for _, f in cut])
         lengths = np.array([len(w) for w in windows])
-        if not len(windows):
-            return np.zeros(k), np.zeros((k, k)), np.zeros((GROUPS, k))
+        begin = np.where(first[:, None], self.start, np.linalg.matrix_power(self.change, 1024)[0])
         flat, begins = np.concatenate(windows), np.cumsum(lengths) - lengths
         favour, forward = self.favour[flat], np.empty((len(flat), k))
         active = [int(np.searchsorted(-lengths, -t, side="left")) for t in range(lengths[0])]
         for t, n in enumerate(active):
             at = begins[:n] + t
-            step = (forward[at - 1] @ self.change if t else self.start) * favour[at]
+            step = (forward[at - 1] @ self.change if t else begin) * favour[at]
             forward[at] = step / step.sum(axis=1, keepdims=True)
         posterior, change = forward.copy(), np.zeros((k, k))
         for t in range(lengths[0] - 1, 0, -1):
@@ -92,15 +105,15 @@ class Model:
             weight = posterior[at] / np.maximum(before @ self.change, 1e-300)
             change += self.change * (before.T @ weight)
             posterior[at - 1] = before * (weight @ self.change.T)
-        groups = np.column_stack([np.bincount(flat, posterior[:, s], GROUPS) for s in range(k)])
-        return posterior[begins].sum(axis=0), change, groups
+        by_state = np.column_stack([np.bincount(flat, posterior[:, s], groups) for s in range(k)])
+        return posterior[begins[first]].sum(axis=0), change, by_state
 
 
 def _batches(column: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     held, size = [], 0
     for batch in column:
         for one in batch.column(0):
-            held.append(np.frombuffer(one.as_py(), "<u2").astype(np.int64))
+            held.append(np.frombuffer(one.as_py(), "<u4").astype(np.int64))
             size += len(held[-1])
             if size >= BATCH_TOKENS:
                 yield held
@@ -128,24 +141,55 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def _groups(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(GROUPS)).astype(np.int64)
+@dataclass
+class FrequentWords:
+    """Frequent words in order of their hash, with their counts and groups; group 0 is for all other words."""
 
+    keys: np.ndarray
+    counts: np.ndarray
+    groups: np.ndarray
 
-def train(groups: DataFrame, share: np.ndarray) -> Model:
-    """Fit the model to texts given as token groups (16-bit numbers in a ``binary`` column)."""
+    @classmethod
+    def grouped(cls, keys: np.ndarray, counts: np.ndarray) -> FrequentWords:
+        own = counts >= OWN_COUNT
+        shared = 1 + own.sum() + (keys & (SHARED_GROUPS - 1))
+        return cls(keys, counts, np.where(own, np.cumsum(own), shared))
+
+    def shares(self, total: int, distinct: int) -> np.ndarray:
+        """Each group's part of the add-one counts, and its words (all unseen ones as one) for each token."""
+        n = 1 + int((self.counts >= OWN_COUNT).sum()) + SHARED_GROUPS
+        share = np.bincount(self.groups, self.counts + 1, n) / (total + distinct + 1)
+        words = np.bincount(self.groups, minlength=n).astype(float)
+        share[0], words[0] = 1 - share.sum(), distinct + 1 - len(self.keys)
+        return np.array([share, words / max(1, total)])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each word, and whether it is held."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        own = hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(self.keys, own), len(self.keys) - 1)
+        return at, self.keys[at] == own
+
+    def groups_of(self, hashes: np.ndarray) -> np.ndarray:
+        at, held = self.find(hashes)
+        return np.where(held, self.groups[at], 0) if len(self.keys) else np.zeros(len(hashes), np.int64)
+
+
+def train(groups: DataFrame, shares: np.ndarray) -> Model:
+    """Fit the model to texts given as token groups (32-bit numbers in a ``binary`` column)."""
     drawn = F.pmod(F.xxhash64("groups"), F.lit(max(1, groups.count()))) < START_TEXTS
-    start = [np.frombuffer(r[0], "<u2").astype(np.int64) for r in groups.where(drawn).limit(2 * START_TEXTS).collect()]
-    model = Model.random()
+    start = [np.frombuffer(r[0], "<u4").astype(np.int64) for r in groups.where(drawn).limit(2 * START_TEXTS).collect()]
+    model = Model.random(shares.shape[1])
     for _ in range(START_ROUNDS):
-        model = model.update(*model.expected(start), share)
+        model = model.update(*model.expected(start), *shares)
     names = [f"s{i}" for i in range(STATES)]
     fields = ["row", *names]
 
     for _ in range(FULL_ROUNDS):
 
         def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            total = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((GROUPS, STATES))]
+            total = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((shares.shape[1], STATES))]
             for texts in _batches(batches):
                 for t, x in zip(total, model.expected(texts), strict=True):
                     t += x
@@ -154,10 +198,10 @@ def train(groups: DataFrame, share: np.ndarray) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(table[rows, i]) for i in range(STATES))], fields)
 
         summed = groups.mapInArrow(count, "row bigint, " + ", ".join(f"{n} double" for n in names)).groupBy("row").agg(*(F.sum(n).alias(n) for n in names))
-        table = np.zeros((1 + STATES + GROUPS, STATES))
+        table = np.zeros((1 + STATES + shares.shape[1], STATES))
         for r in summed.collect():  # one row for each state and group
             table[r["row"]] = r[1:]
-        model = model.update(table[0], table[1 : 1 + STATES], table[1 + STATES :], share)
+        model = model.update(table[0], table[1 : 1 + STATES], table[1 + STATES :], *shares)
     return model
 
 
@@ -168,7 +212,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     training texts have), ``train_tokens``, ``base_score`` (log10 probability by add-one word
     frequencies) and ``score`` (by the model); these replace columns of the same names.  The end of a
     text is a token, so a null or empty text has one.  Unknown words get the probability of all
-    unknown words together in either score.  Without training texts both scores rest on no counts.
+    unknown words together in either score, so texts that differ only in them score alike.  Without training texts both scores rest on no counts.
     """
     shared_dir(documents.sparkSession)
     words = (
@@ -185,18 +229,13 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     while least - 1 >= 0 and held + by_power.get(least - 1, 0) <= FREQUENT_WORDS:
         least, held = least - 1, held + by_power.get(least - 1, 0)
     frequent = words.where(power >= least).toPandas().sort_values("word")
-    keys, counts = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-
-    group = F.col("word").bitwiseAND(F.lit(GROUPS - 1))  # the same remainder as of the unsigned hash
-    share = np.zeros(GROUPS)
-    for r in words.groupBy(group.alias("g")).agg(F.sum(F.col("n") + 1).alias("n")).collect():
-        share[r["g"]] = r["n"] / (total + distinct + 1)
+    held_words = FrequentWords.grouped(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64))
 
     @F.arrow_udf("binary")
     def to_groups(texts: pa.Array) -> pa.Array:
-        return pa.array([_groups(tokens(t.as_py())).astype("<u2").tobytes() for t in texts], pa.binary())
+        return pa.array([held_words.groups_of(tokens(t.as_py())).astype("<u4").tobytes() for t in texts], pa.binary())
 
-    model = train(training.select(to_groups(F.col("text").cast("binary")).alias("groups")).checkpoint(), share)
+    model = train(training.select(to_groups(F.col("text").cast("binary")).alias("groups")).checkpoint(), held_words.shares(total, distinct))
 
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,counted:double,ratio:double,rare:array<bigint>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -204,13 +243,11 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
             texts = [tokens(t.as_py()) for t in batch]
             known, counted, rare = [], [], []
             for hashes in texts:
-                own = hashes.view(np.int64)
-                at = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
-                hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+                at, hit = held_words.find(hashes)
                 known.append(int(hit.sum()))
-                counted.append(float(np.log10(counts[at[hit]] + 1).sum()))
-                rare.append(own[~hit])
-            ratio = model.log10_ratio([_groups(h) for h in texts])
+                counted.append(float(np.log10(held_words.counts[at[hit]] + 1).sum()))
+                rare.append(hashes.view(np.int64)[~hit])
+            ratio = model.log10_ratio([held_words.groups_of(h) for h in texts])
             fields = [pa.array([len(t) for t in texts], pa.int64()), pa.array(known, pa.int64()), pa.array(counted, pa.float64()), pa.array(ratio, pa.float64()), pa.array(rare, pa.list_(pa.int64()))]
             yield pa.StructArray.from_arrays(fields, ["n_tokens", "n_known", "counted", "ratio", "rare"])
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 
-from zonescan.llm import exact_top_k, nearest_blocks, vector_blocks
+from zonescan.llm import exact_top_k, nearest_blocks, queries, vector_blocks
 
 VECTORS = "id bigint, vector array<double>"
 
@@ -35,3 +36,12 @@ def test_search_equals_brute_force(spark, monkeypatch, search):
     empty = spark.createDataFrame([], VECTORS)
     assert search(empty, spark.createDataFrame(rows, VECTORS), 7).count() == 0
     assert search(spark.createDataFrame(queries, VECTORS), empty, 7).count() == 0
+
+
+def test_integer_search_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
+    rows = [(i, [i / 10, 1.0]) for i in range(30)]
+    odd = [(40, [float("nan"), 1.0]), (60, [float("inf"), 1.0]), (61, None), (62, [None, 9.0])]
+    spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    whole = [(i, [math.floor(64 * x) for x in v]) for i, v in rows]
+    found = queries.highest_integer_scores(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == brute_force([r for r in whole if r[0] % 20 == 0], whole, 20)

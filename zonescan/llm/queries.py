@@ -18,6 +18,7 @@ from zonescan.llm.near_duplicates import near_duplicates
 from zonescan.llm.nearest_blocks import nearest
 from zonescan.llm.repeated_spans import remove_repeated_spans
 from zonescan.llm.repetition import repeats_too_much, repetition_column
+from zonescan.llm.vector_blocks import usable
 from zonescan.session import shared_dir
 
 NEIGHBOURS = 20
@@ -58,7 +59,8 @@ def _vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def highest_integer_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Exact top 20 by inner product of the embeddings in steps of 1/64."""
-    whole = F.transform("vector", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    # floor turns NaN and infinity into numbers, so such vectors are left out before it.
+    whole = F.when(usable(F.col("vector")), F.transform("vector", lambda x: F.floor(64 * x.cast("double")).cast("double")))
     queries, vectors = (t.withColumn("vector", whole) for t in _vectors(spark, folder))
     return exact_top_k(queries, vectors, NEIGHBOURS)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonescan import queries as q
 from zonescan.plans import report as R
+from zonescan.plans import walk_forward
 from zonescan.plans import zones as Z
 from zonescan.sources import price_bars as P
 from zonescan.sources.tables import read_table
@@ -85,6 +86,62 @@ def test_walk_forward_uses_only_the_past(spark, sf01):
         assert then == plain and then
 
 
+REPLAYED = ["symbol", "zone_ts", "zone_low", "zone_high", "current_price", "pct_away", "likelihood"]
+
+
+def test_replay_equals_plain_scans_of_the_cut_history(spark, sf001, sf01):
+    for folder, every in ((sf001, 20), (sf01, 90)):
+        bars = q.weekly(spark, folder)
+        replay: dict = {}
+        for r in q.walk_forward_by_zone(spark, folder).collect():
+            replay.setdefault(r["as_of"], set()).add(tuple(r[c] for c in REPLAYED))
+        runs = sorted(r[0] for r in bars.select("ts").distinct().collect())
+        for run in {*runs[::-every], *runs[-2:]}:
+            plain = Z.reported_zones(bars.filter(F.col("ts") <= run)).withColumnRenamed("pct_from_zone", "pct_away")
+            assert replay.get(run, set()) == {tuple(r) for r in plain.select(REPLAYED).collect()}, run
+        assert sum(map(len, replay.values())) > 100
+
+
+def test_replayed_returns_are_the_next_entries(spark, sf01):
+    flags = {(r["symbol"], r["ts"]): (r["bounced_4"], r["bounced_8"]) for r in q.bounce_flags(spark, sf01).collect()}
+    lows: dict = {}
+    for r in q.weekly(spark, sf01).orderBy("ts").collect():
+        lows.setdefault(r["symbol"], []).append((r["ts"], r["low"]))
+    returned = 0
+    for r in q.walk_forward_by_zone(spark, sf01).collect():
+        back = next((t for t, low in lows[r["symbol"]] if t > r["as_of"] and 0.95 * r["zone_low"] <= low <= r["zone_high"]), None)
+        assert r["return_ts"] == back
+        assert (r["bounced_1m"], r["bounced_2m"]) == flags.get((r["symbol"], back), (None, None))
+        returned += back is not None
+    assert returned > 50
+
+
+def test_likelihood_check_counts_each_zone_once(spark, sf01):
+    first: dict = {}
+    for r in q.walk_forward_by_zone(spark, sf01).orderBy("as_of").collect():
+        first.setdefault((r["symbol"], r["zone_ts"]), r)
+    expected: dict = {}
+    for r in first.values():
+        one = expected.setdefault(int(r["likelihood"] // 10 * 10), [0] * 4)
+        for i, counts in enumerate((True, r["return_ts"] is not None, r["bounced_1m"], r["bounced_2m"])):
+            one[i] += bool(counts)
+    rows = q.likelihood_check(spark, sf01).collect()
+    assert {r["bucket"]: [r["zones"], r["returned"], r["bounced_1m"], r["bounced_2m"]] for r in rows} == expected
+    for r in rows:
+        assert r["rate_1m"] == (100 * r["bounced_1m"] / r["returned"] if r["returned"] else None)
+
+    by_year = q.zone_returns_vs_chance(spark, sf01).collect()
+    for horizon, bounced in ((4, "bounced_1m"), (8, "bounced_2m")):
+        own = [r for r in by_year if r["horizon"] == horizon]
+        assert sum(r["returned"] for r in own) == sum(r["returned"] for r in rows) > 0
+        assert sum(r["bounced"] for r in own) == sum(r[bounced] for r in rows)
+
+
+def test_replay_of_no_bars_is_empty(spark, sf001):
+    none = q.weekly(spark, sf001).filter(F.lit(False))
+    assert walk_forward.walk_forward_by_zone(none).count() == 0 == walk_forward.walk_forward_scan(none).count()
+
+
 def test_bounce_buckets_add_up(spark, sf01):
     buckets = q.bounce_rate_by_base_body(spark, sf01).collect()
     zb = q.zone_backtest(spark, sf01)

@@ -20,7 +20,7 @@ def series_window(keys: Sequence[str] = KEYS):
     return Window.partitionBy(*keys).orderBy(F.col("ts"))
 
 
-def _gain(close: Column, low: Column) -> Column:
+def bounce_gain(close: Column, low: Column) -> Column:
     return F.try_divide(close - low, low) * 100
 
 
@@ -34,7 +34,7 @@ def bounce_columns(params: ScanParams = DEFAULT, keys: Sequence[str] = KEYS) ->
     out = []
     for n in (params.short_horizon, params.long_horizon):
         best = F.max("close").over(w.rowsBetween(1, n))
-        out.append(F.coalesce(_gain(best, F.col("low")) >= F.lit(params.min_bounce_pct), F.lit(False)).alias(f"bounced_{n}"))
+        out.append(F.coalesce(bounce_gain(best, F.col("low")) >= F.lit(params.min_bounce_pct), F.lit(False)).alias(f"bounced_{n}"))
     return out
 
 
@@ -54,7 +54,7 @@ def with_first_crossing(bars: DataFrame, params: ScanParams = DEFAULT, keys: Seq
         *[
             F.struct(
                 F.lead("ts", k).over(w).alias("ts"),
-                _gain(F.lead("close", k).over(w), F.col("low")).alias("gain"),
+                bounce_gain(F.lead("close", k).over(w), F.col("low")).alias("gain"),
             )
             for k in range(1, long_n + 1)
         ]

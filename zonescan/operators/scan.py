@@ -106,7 +106,8 @@ def pivot_columns(keys: Sequence[str] = KEYS) -> list[Column]:
 
     Resistance: a staircase (m0 >= m-1 > m-2 > m-3 > m-4, mirrored forward) or a dominant high
     (>= every bar within 4 on each side and > the 5th bar on each side).  Support: the bar has 4
-    bars on each side and its min_value is <= all of them.
+    bars on each side and its min_value is <= all of them.  ``resistance_lag`` is the number of later
+    bars after which a resistance shows as one: a dominant high needs one more than a staircase.
     """
     w = series_window(keys)
     m = F.col("max_value")
@@ -126,6 +127,7 @@ def pivot_columns(keys: Sequence[str] = KEYS) -> list[Column]:
     return [
         (_flag(stair) | _flag(dominant)).alias("is_resistance"),
         _flag(support).alias("is_support"),
+        F.when(_flag(stair), F.lit(4)).otherwise(F.lit(5)).alias("resistance_lag"),
     ]
 
 

@@ -22,9 +22,9 @@ from zonescan.params import DEFAULT
 from zonescan.plans import backtest as B
 from zonescan.plans import older as O
 from zonescan.plans import report as R
+from zonescan.plans import walk_forward as W
 from zonescan.plans import zones as Z
 from zonescan.plans.alerts import alert_zones, touching_trades, zone_touch_alerts as touch_alerts
-from zonescan.plans.walk_forward import walk_forward_scan as replay_scan
 from zonescan.session import shared_dir
 from zonescan.sources import members as M
 from zonescan.sources import price_bars as P
@@ -331,7 +331,22 @@ def leg_multiple_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_scan(weekly(spark, data_dir))
+    return W.walk_forward_scan(weekly(spark, data_dir))
+
+
+def walk_forward_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone that a weekly scan would have reported in any past week, and what price did next."""
+    return W.walk_forward_by_zone(weekly(spark, data_dir))
+
+
+def likelihood_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported bounce likelihoods against how often price bounced when it came back to the zone."""
+    return W.likelihood_check(weekly(spark, data_dir))
+
+
+def zone_returns_vs_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether price bounces more often from a reported zone than from any week of the same symbol."""
+    return W.zone_returns_vs_chance(weekly(spark, data_dir))
 
 
 def zone_touch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,13 +54,14 @@ def _series(bars: DataFrame, params: ScanParams) -> DataFrame:
         *(F.when(bounce_gain(F.lead("close", k).over(w), F.col("low")) >= params.min_bounce_pct, F.lit(k)) for k in range(1, params.long_horizon + 1))
     )
     staged = annotate(bars, params).select(
-        "symbol", "ts", "run", "open", "low", "close", "zone_low", "zone_high", "prev_res", "max_value", "is_resistance", "resistance_lag",
+        "symbol", "ts", "run", "last_run", "open", "low", "close", "zone_low", "zone_high", "prev_res", "max_value", "is_resistance", "resistance_lag",
         F.col("base.body_pct").alias("base_body_pct"),
         F.col(f"bounced_{params.short_horizon}").alias("bounced_short"),
         F.col(f"bounced_{params.long_horizon}").alias("bounced_long"),
         *[f"next_colour_{k}" for k in (1, 2, 3, 4)],
         n.alias("n"),
-        F.lead("run", 1).over(w).alias("next_run"),
+        # A run without a new bar of the symbol sees its newest one.
+        F.coalesce(F.lead("run", 1).over(w) - 1, "last_run").alias("until_run"),
         F.avg(up).over(so_far).alias("avg_green"),
         F.avg(down).over(so_far).alias("avg_red"),
         bounce.alias("bounce_after"),
@@ -102,17 +103,29 @@ def _is_leg_out(move: Column, params: ScanParams) -> Column:
 def replay_zones(bars: DataFrame, params: ScanParams = DEFAULT, extra_runs: DataFrame | None = None) -> DataFrame:
     """One row per run and zone that a scan of the bars up to the run's time would report.
 
-    There is a run at every bar time of any symbol, and at the times of ``extra_runs`` (``as_of``).
-    Columns: as_of, symbol, bar_ts (the symbol's newest bar then), zone_ts, zone_low, zone_high,
-    base_body_pct, current_price, gain_pct, the backtest columns of ``score_counts`` as of then, and
-    from the whole history: return_ts (first later bar whose low enters the zone), bounced_short and
-    bounced_long (whether price bounced from that bar).  No bars give no rows.
+    There is a run at every bar time of any symbol, and at the times of ``extra_runs`` (``as_of``).  The
+    columns are those of ``replay_series``, with as_of in place of run.  No bars give no rows.
     """
     times = bars.select(F.col("ts").alias("as_of"))
     calendar = _numbered(times if extra_runs is None else times.unionByName(extra_runs))
-    numbered = bars.join(F.broadcast(calendar.withColumnRenamed("as_of", "ts")), "ts")
+    last_run = calendar.agg(F.max("run")).first()[0] or 0
+    numbered = bars.join(F.broadcast(calendar.withColumnRenamed("as_of", "ts")), "ts").withColumn("last_run", F.lit(last_run))
+    return replay_series(numbered, params).join(F.broadcast(calendar), "run").drop("run")
+
+
+def replay_series(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
+    """One row per numbered run and zone that a scan of the bars known to that run would report.
+
+    ``bars`` has, beside the bar columns, ``run``, the first run that knows a bar, which never falls from
+    one bar to the next, and ``last_run``, the last one that knows the series like this.
+
+    Columns: run, symbol, bar_ts (the symbol's newest bar then), zone_ts, zone_low, zone_high,
+    base_body_pct, current_price, gain_pct, the backtest columns of ``score_counts`` as of then, and
+    from the whole series: return_ts (first later bar whose low enters the zone), bounced_short and
+    bounced_long (whether price bounced from that bar).
+    """
     whole = series_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    series = _series(numbered, params).withColumn("zones", F.collect_list("zone").over(whole))
+    series = _series(bars, params).withColumn("zones", F.collect_list("zone").over(whole))
 
     def enters(z: Column) -> Column:
         return (params.entry_floor_ratio * z["zone_low"] <= F.col("low")) & (F.col("low") <= z["zone_high"])
@@ -130,7 +143,7 @@ def replay_zones(bars: DataFrame, params: ScanParams = DEFAULT, extra_runs: Data
     met = series.select("*", F.explode(F.filter("zones", lambda z: enters(z) | breaks(z) | reports(z))).alias("z"))
     z = F.col("z")
     events = met.select(
-        "symbol", "ts", "n", "run", "next_run", "close", "bounced_short", "bounced_long", "bounce_after", "z",
+        "symbol", "ts", "n", "run", "until_run", "close", "bounced_short", "bounced_long", "bounce_after", "z",
         enters(z).alias("enters"), breaks(z).alias("breaks"), reports(z).alias("reports"),
         # An entry that bounces counts again at the bar where it does.
         F.explode(F.when(enters(z) & F.col("bounce_after").isNotNull(), F.array(F.lit(0), "bounce_after")).otherwise(F.array(F.lit(0)))).alias("later"),
@@ -152,16 +165,14 @@ def replay_zones(bars: DataFrame, params: ScanParams = DEFAULT, extra_runs: Data
         F.bool_or(now & F.col("breaks")).over(so_far).alias("broken"),
         F.last(entry, ignorenulls=True).over(from_last.rangeBetween(Window.unboundedPreceding, -1)).alias("back"),
     )
-    last_run = calendar.agg(F.max("run")).first()[0] or 0
-    reported = judged.where(now & F.col("reports") & ~F.col("broken")).select(
-        # A run without a bar of the symbol sees its newest one.
-        F.explode(F.sequence("run", F.coalesce(F.col("next_run") - 1, F.lit(last_run)))).alias("run"),
+    known = F.col("run") <= F.col("until_run")  # else the same run knows the next bar too
+    reported = judged.where(now & F.col("reports") & ~F.col("broken") & known).select(
+        F.explode(F.sequence("run", "until_run")).alias("run"),
         "symbol", F.col("ts").alias("bar_ts"), "z.zone_ts", "z.zone_low", "z.zone_high", "z.base_body_pct",
         F.col("close").alias("current_price"), pct_change(F.col("close"), z["open"]).alias("gain_pct"), "entries", "bounced_1m", "bounced_2m",
         F.col("back.ts").alias("return_ts"), F.col("back.bounced_short").alias("bounced_short"), F.col("back.bounced_long").alias("bounced_long"),
     )
-    scored = score_counts(reported, params).where(F.col("pct_from_zone").isNotNull())
-    return scored.join(F.broadcast(calendar), "run").drop("run")
+    return score_counts(reported, params).where(F.col("pct_from_zone").isNotNull())
 
 
 def walk_forward_by_zone(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:

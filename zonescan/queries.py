@@ -9,7 +9,6 @@ under the session's shared folder (``zonescan.session.shared_dir``).
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 
@@ -22,16 +21,18 @@ from zonescan.params import DEFAULT
 from zonescan.plans import backtest as B
 from zonescan.plans import older as O
 from zonescan.plans import report as R
+from zonescan.plans import report_changes as C
 from zonescan.plans import walk_forward as W
 from zonescan.plans import zones as Z
 from zonescan.plans.alerts import alert_zones, touching_trades, zone_touch_alerts as touch_alerts
+from zonescan.plans.zone_table import ZoneTable
 from zonescan.session import shared_dir
 from zonescan.sources import members as M
 from zonescan.sources import price_bars as P
 from zonescan.sources import trades as T
 from zonescan.sources import zone_list as L
 from zonescan.sources.tables import Tables, read_table
-from zonescan.sources.upsert import merge_price_bars_in_batches
+from zonescan.sources.upsert import fetch_batches, merge_price_bars_in_batches, yearly_cuts
 from zonescan.streaming import feed
 
 
@@ -104,13 +105,8 @@ def symbol_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge price_bars into a fresh bar table in yearly batches of fetch time; returns the final table."""
     bars = _t(spark, data_dir).price_bars
-    span = bars.agg(F.min("fetched_at"), F.max("fetched_at")).collect()[0]
-    cuts: list[dt.datetime] = []
-    if span[0] is not None:
-        for year in range(span[0].year + 1, span[1].year + 1):
-            cuts.append(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc))
     root = os.path.join(shared_dir(spark), f"price-bars-{uuid.uuid4().hex}")
-    return merge_price_bars_in_batches(spark, bars, cuts, root)
+    return merge_price_bars_in_batches(spark, bars, yearly_cuts(bars), root)
 
 
 def weekly_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,6 +308,22 @@ def report_all_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.report_all_indexes(weekly(spark, data_dir), resolved_members(spark, data_dir))
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds the changes of all weekly runs to a fresh change table and returns it."""
+    path = os.path.join(shared_dir(spark), f"report-changes-{uuid.uuid4().hex}")
+    C.append_changes(C.report_changes(_t(spark, data_dir).price_bars, resolved_members(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def refresh_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes up the provider's bars year by year and returns the stored table of reported weekly zones."""
+    bars = _t(spark, data_dir).price_bars
+    table = ZoneTable(spark, os.path.join(shared_dir(spark), f"zones-{uuid.uuid4().hex}"))
+    for batch in fetch_batches(bars, yearly_cuts(bars)):
+        table.refresh(batch)
+    return table.zones()
+
+
 def index_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     members = resolved_members(spark, data_dir)
     bars = weekly(spark, data_dir)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonescan.sources.price_bars import in_window
 from zonescan.sources.versioned import VersionedTable
 
 KEY = ["symbol", "interval", "bar_ts"]
@@ -38,6 +39,18 @@ def published(stored: DataFrame) -> DataFrame:
     return stored.select(*KEY, *VALUES, F.size("fetches").cast("long").alias("versions"))
 
 
+def fetch_batches(price_bars: DataFrame, cuts: list[dt.datetime]) -> list[DataFrame]:
+    """The bars in batches by fetch time; each cut begins a new batch."""
+    bounds = [None, *sorted(cuts), None]
+    return [in_window(price_bars, lo, hi, "fetched_at") for lo, hi in zip(bounds[:-1], bounds[1:])]
+
+
+def yearly_cuts(price_bars: DataFrame) -> list[dt.datetime]:
+    """The new years between the first and the last fetch."""
+    first, last = price_bars.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    return [] if first is None else [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in range(first.year + 1, last.year + 1)]
+
+
 def merge_price_bars_in_batches(
     spark: SparkSession, price_bars: DataFrame, cuts: list[dt.datetime], root: str
 ) -> DataFrame:
@@ -46,14 +59,7 @@ def merge_price_bars_in_batches(
     Each batch is one committed version, so a failure leaves the table at the last whole batch.
     """
     table = VersionedTable(spark, root)
-    bounds = [None, *sorted(cuts), None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("fetched_at") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("fetched_at") < F.lit(hi))
-        batch = price_bars.filter(cond)
+    for batch in fetch_batches(price_bars, cuts):
         table.commit(merge_bars(table.read(), batch))
     stored = table.read()
     if stored is None:

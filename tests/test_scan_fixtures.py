@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from series import by_ts, make_bars, week
 from zonescan.operators.bounce import with_bounce_flags, with_first_crossing
 from zonescan.operators.scan import annotate, leg_columns
+from zonescan.operators.zone_counts import zone_entry_pairs
 from zonescan.plans import zones as Z
 
 
@@ -137,24 +138,24 @@ def test_base_candle_ties_take_the_earliest_and_fallback_is_previous_bar(spark):
     assert row["zone_high"] == 130.0 and row["zone_low"] == 100.0
 
 
-def _zone(spark, low, high, price=None):
-    return spark.createDataFrame(
-        [("AAA", week(0), float(low), float(high), None if price is None else float(price))],
-        "symbol string, zone_ts timestamp, zone_low double, zone_high double, current_price double",
-    )
+def _with_zone(bars, low, high, price=None):
+    """The annotated series with its first bar as a zone of the given bounds."""
+    values = {"is_good": F.col("ts") == week(0), "follow_through": F.lit("Y"), "is_fresh": F.lit(True)}
+    values |= {n: F.lit(v).cast("double") for n, v in (("zone_low", low), ("zone_high", high), ("current_price", price))}
+    return annotate(bars).withColumns(values)
 
 
 def test_zone_entries(spark):
     lows = [92, 98, 88, 105, 110]
-    bars = make_bars(spark, [(lo + 1, lo + 3, lo, lo + 2) for lo in lows]).select("symbol", "ts", "low")
-    got = Z.entries_of(_zone(spark, 90, 100).drop("current_price"), bars).orderBy("entry_ts").collect()
+    bars = make_bars(spark, [(lo + 1, lo + 3, lo, lo + 2) for lo in lows])
+    got = zone_entry_pairs(_with_zone(bars, 90, 100), F.col("is_good")).orderBy("entry_ts").collect()
     assert [r["entry_low"] for r in got] == [92.0, 98.0, 88.0]
 
 
 def test_no_zone_entries(spark):
     lows = [195, 205, 215]
-    bars = make_bars(spark, [(lo + 1, lo + 3, lo, lo + 2) for lo in lows]).select("symbol", "ts", "low")
-    assert Z.entries_of(_zone(spark, 90, 100).drop("current_price"), bars).count() == 0
+    bars = make_bars(spark, [(lo + 1, lo + 3, lo, lo + 2) for lo in lows])
+    assert zone_entry_pairs(_with_zone(bars, 90, 100), F.col("is_good")).count() == 0
 
 
 @pytest.mark.parametrize(
@@ -180,8 +181,7 @@ def test_first_crossing_reports_the_first_bar(spark):
 
 def test_backtest_with_entries(spark):
     bars = make_bars(spark, [(100 + 2 * i - 1, 100 + 2 * i + 3, 100 + 2 * i - 3, 100 + 2 * i) for i in range(20)])
-    flags = with_bounce_flags(bars.select("symbol", "ts", "low", "close")).drop("close")
-    row = Z.score_zones(_zone(spark, 95, 102, 138), flags).first()
+    row = Z.score_annotated(_with_zone(bars, 95, 102, 138)).first()
     assert row["entries"] == 3
     assert row["likelihood"] is not None
     assert row["pct_from_zone"] == pytest.approx(37.9)
@@ -189,7 +189,6 @@ def test_backtest_with_entries(spark):
 
 def test_backtest_without_entries(spark):
     bars = make_bars(spark, [(lo + 1, lo + 5, lo, lo + 3) for lo in range(195, 240, 5)])
-    flags = with_bounce_flags(bars.select("symbol", "ts", "low", "close")).drop("close")
-    row = Z.score_zones(_zone(spark, 90, 100, 248), flags).first()
+    row = Z.score_annotated(_with_zone(bars, 90, 100, 248)).first()
     assert row["entries"] == 0 and row["likelihood"] == 0.0 and row["rate_1m"] == 0.0
     assert row["pct_from_zone"] > 0

@@ -78,6 +78,27 @@ def range_join(
     return joined.filter((lo_c <= v) & (v <= hi_c)).drop("_bucket")
 
 
+def overlap_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_range: tuple[str, str], right_range: tuple[str, str], step: float = DEFAULT_STEP
+) -> DataFrame:
+    """Inner join of price ranges that share at least one price, equal edges included.
+
+    Both sides go to every price bucket they reach into.  A pair is made only in the bucket where the
+    prices that it shares begin, so it comes once however many buckets it has in common.  Column names
+    other than ``keys`` must not clash; ranges without both bounds, or with the low above the high, match
+    nothing.
+    """
+    bucket = _bucket_fn(step)
+    sides = []
+    for side, (lo, hi) in ((left, left_range), (right, right_range)):
+        lo_c, hi_c = F.col(lo), F.col(hi)
+        whole = side.filter(lo_c.isNotNull() & hi_c.isNotNull() & ~F.isnan(lo_c) & ~F.isnan(hi_c) & (lo_c <= hi_c))
+        sides.append(whole.withColumn("_bucket", F.explode(F.sequence(bucket(lo_c), bucket(hi_c)))))
+    (lo1, hi1), (lo2, hi2) = left_range, right_range
+    met = sides[0].join(sides[1], [*keys, "_bucket"]).filter((F.col(lo1) <= F.col(hi2)) & (F.col(lo2) <= F.col(hi1)))
+    return met.filter(F.col("_bucket") == bucket(F.greatest(lo1, lo2))).drop("_bucket")
+
+
 def time_bucket(width_micros: int):
     """Bucket function for timestamps: whole ``width_micros`` steps since the epoch."""
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonescan.functions.candles import distance_to_zone, pct_from_zone
 from zonescan.functions.numbers import round_even
 from zonescan.operators.joins import broadcast_if_small
+from zonescan.operators.range_join import overlap_join
 from zonescan.operators.scan import annotate
 from zonescan.params import DEFAULT, ScanParams
 from zonescan.plans.zones import reported_zones, score_annotated
@@ -217,6 +219,34 @@ def multi_interval_zones(clean_both: DataFrame, params: ScanParams = DEFAULT) ->
     )
 
 
+def confluent_zones(weekly: DataFrame, daily: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
+    """Price ranges that a reported weekly and a reported daily zone of a symbol share.
+
+    One row per overlapping pair: symbol, weekly_ts, daily_ts, shared_low, shared_high, current_price (the
+    newest daily close), pct_away (its distance from the shared range, unrounded) and the likelihood of
+    either zone.
+    """
+    sides = [
+        reported_zones(bars, params, interval).select(
+            "symbol",
+            F.col("zone_ts").alias(f"{name}_ts"),
+            F.col("zone_low").alias(f"{name}_low"),
+            F.col("zone_high").alias(f"{name}_high"),
+            F.col("likelihood").alias(f"{name}_likelihood"),
+            *([F.col("current_price")] if name == "daily" else []),
+        )
+        for name, bars, interval in (("weekly", weekly, "1wk"), ("daily", daily, "1d"))
+    ]
+    shared = overlap_join(*sides, ["symbol"], ("weekly_low", "weekly_high"), ("daily_low", "daily_high")).select(
+        "*", F.greatest("weekly_low", "daily_low").alias("shared_low"), F.least("weekly_high", "daily_high").alias("shared_high")
+    )
+    distance = distance_to_zone(F.col("current_price"), F.col("shared_low"), F.col("shared_high"))
+    return shared.select(
+        "symbol", "weekly_ts", "daily_ts", "shared_low", "shared_high", "current_price",
+        pct_from_zone(distance, F.col("shared_low")).alias("pct_away"), "weekly_likelihood", "daily_likelihood",
+    )
+
+
 def intraday_demand_zones(hourly_bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
     """Demand zones on hourly bars built from trades (hours without trades are not bars)."""
     a = annotate(hourly_bars, params, interval="1h")

@@ -7,7 +7,7 @@ Each function takes bars (``symbol, ts, open, high, low, close``, one interval,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescan.functions.candles import body_pct as body_pct_expr
@@ -21,7 +21,6 @@ from zonescan.functions.candles import (
 )
 from zonescan.functions.numbers import round_even
 from zonescan.operators.bounce import with_bounce_flags, with_first_crossing
-from zonescan.operators.range_join import range_join
 from zonescan.operators.scan import annotate, series_window, week_label as week_label_expr
 from zonescan.operators.zone_counts import zone_entry_counts, zone_entry_pairs
 from zonescan.params import DEFAULT, ScanParams
@@ -104,6 +103,29 @@ def fresh_zones(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
     return annotate(bars, params).filter(F.col("is_good")).select(*BAR_KEY, "is_fresh", "later_min_low")
 
 
+def zone_lifetimes(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
+    """When price first fell back to each good zone's low, how long the zone held and how far price rose.
+
+    Columns: symbol, ts, broken_ts (first later bar whose low is at or below the zone bar's, null if none),
+    bars_held (later bars before it), peak_gain_pct (from the zone bar's open to the highest close of those
+    bars, null if there are none).  Each bar meets the zones before it in its series, so nothing is joined.
+    """
+    zone = F.when(F.col("is_good"), F.struct("ts", "open", "low"))
+    so_far = series_window().rowsBetween(Window.unboundedPreceding, 0)
+    series = annotate(bars, params).select("symbol", "ts", "low", "close", F.collect_list(zone).over(so_far).alias("zones"))
+    met = series.select("symbol", "ts", "low", "close", F.explode("zones").alias("zone"))
+    of_zone = Window.partitionBy("symbol", "zone.ts").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    later = F.col("ts") > F.col("zone.ts")
+    breaks = later & (F.col("low") <= F.col("zone.low"))
+    judged = met.select("*", later.alias("later"), F.min(F.when(breaks, F.col("ts"))).over(of_zone).alias("broken_ts"))
+    held = F.col("later") & F.col("broken_ts").isNull()
+    return judged.groupBy("symbol", F.col("zone.ts").alias("zone_ts"), F.col("zone.open").alias("open")).agg(
+        F.min("broken_ts").alias("broken_ts"), F.count_if(held).alias("bars_held"), F.max(F.when(held, F.col("close"))).alias("peak")
+    ).select(
+        "symbol", F.col("zone_ts").alias("ts"), "broken_ts", "bars_held", (F.try_divide(F.col("peak") - F.col("open"), F.col("open")) * 100).alias("peak_gain_pct")
+    )
+
+
 def follow_through(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
     return (
         annotate(bars, params)
@@ -159,100 +181,12 @@ def first_crossing(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
     )
 
 
-def scan_zones(annotated: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per good demand zone with everything the backtest and reports need."""
-    return annotated.filter(F.col("is_good")).select(
-        *extra_keys,
-        "symbol",
-        F.col("ts").alias("zone_ts"),
-        "follow_through",
-        "is_fresh",
-        "entry_price",
-        "current_price",
-        "gain_pct",
-        "zone_low",
-        "zone_high",
-        F.col("base.ts").alias("base_ts"),
-        F.col("base.body_pct").alias("base_body_pct"),
-    )
-
-
-def backtestable(zones: DataFrame) -> DataFrame:
-    """Zones the backtest scores: followed through, fresh, with known bounds and current price."""
-    return zones.filter(
-        (F.col("follow_through") == "Y")
-        & F.col("is_fresh")
-        & F.col("zone_low").isNotNull()
-        & F.col("zone_high").isNotNull()
-        & F.col("current_price").isNotNull()
-    )
-
-
-def entries_of(
-    zones: DataFrame,
-    bars: DataFrame,
-    params: ScanParams = DEFAULT,
-    zone_key: tuple[str, ...] = ("symbol", "zone_ts"),
-    join_keys: tuple[str, ...] = ("symbol",),
-) -> DataFrame:
-    """Bars of the zone's symbol whose low lies in [entry_floor_ratio * zone_low, zone_high].
-
-    ``zones``: ``zone_key`` columns (including ``join_keys``), zone_low, zone_high.  ``bars``:
-    ``join_keys``, ts, low plus any flags.  Every bar of the history counts (before, at and after
-    the zone bar).
-    """
-    ranges = zones.select(
-        *zone_key,
-        (F.lit(params.entry_floor_ratio) * F.col("zone_low")).alias("_entry_lo"),
-        F.col("zone_high").alias("_entry_hi"),
-    )
-    points = bars.withColumnRenamed("ts", "entry_ts").withColumnRenamed("low", "entry_low")
-    return range_join(points, ranges, list(join_keys), "entry_low", "_entry_lo", "_entry_hi").drop("_entry_lo", "_entry_hi")
-
-
 def zone_entries(bars: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
     """Bars whose low entered a fresh, followed-through good zone of their symbol (any time)."""
     is_zone = F.col("is_good") & (F.col("follow_through") == "Y") & F.col("is_fresh")
     return zone_entry_pairs(annotate(bars, params), is_zone, params)
 
 
-def score_zones(
-    zones: DataFrame,
-    bars_with_flags: DataFrame,
-    params: ScanParams = DEFAULT,
-    zone_key: tuple[str, ...] = ("symbol", "zone_ts"),
-    join_keys: tuple[str, ...] = ("symbol",),
-) -> DataFrame:
-    """Entries and bounce counts per zone, rates, likelihood and distance to the current price.
-
-    ``zones``: ``zone_key`` columns, zone_low, zone_high, current_price (+ anything else, kept).
-    ``bars_with_flags``: symbol, ts, low, bounced_<short>, bounced_<long>.
-    """
-    n1, n2 = params.short_horizon, params.long_horizon
-    hits = entries_of(zones.select(*zone_key, "zone_low", "zone_high"), bars_with_flags, params, zone_key, join_keys)
-    counts = hits.groupBy(*zone_key).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count(F.when(F.col(f"bounced_{n1}"), F.lit(1))).alias("bounced_1m"),
-        F.count(F.when(F.col(f"bounced_{n2}"), F.lit(1))).alias("bounced_2m"),
-    )
-    scored = zones.join(counts, list(zone_key), "left").fillna(0, ["entries", "bounced_1m", "bounced_2m"])
-    n = F.col("entries")
-    rate1 = F.when(n > 0, F.col("bounced_1m") / n * 100).otherwise(F.lit(0.0))
-    rate2 = F.when(n > 0, F.col("bounced_2m") / n * 100).otherwise(F.lit(0.0))
-    likelihood = F.when(
-        n > 0, round_even(F.lit(params.short_weight) * rate1 + F.lit(params.long_weight) * rate2, 1)
-    ).otherwise(F.lit(0.0))
-    distance = distance_to_zone(F.col("current_price"), F.col("zone_low"), F.col("zone_high"))
-    return scored.select(
-        "*",
-        rate1.alias("rate_1m"),
-        rate2.alias("rate_2m"),
-        likelihood.alias("likelihood"),
-        distance.alias("distance"),
-        round_even(pct_from_zone(distance, F.col("zone_low")), 1).alias("pct_from_zone"),
-    )
-
-
 ZONE_PAYLOAD = [
     "follow_through",
     "is_fresh",

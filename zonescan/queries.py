@@ -25,6 +25,7 @@ from zonescan.plans import report_changes as C
 from zonescan.plans import walk_forward as W
 from zonescan.plans import zones as Z
 from zonescan.plans.alerts import alert_zones, touching_trades, zone_touch_alerts as touch_alerts
+from zonescan.plans.reconcile import reconcile_daily_bars as reconcile
 from zonescan.plans.zone_table import ZoneTable
 from zonescan.session import shared_dir
 from zonescan.sources import members as M
@@ -102,6 +103,11 @@ def symbol_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.symbol_bar_coverage(_t(spark, data_dir).price_bars)
 
 
+def reconcile_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which bars built from trades and the provider's bars disagree, or one of them is missing."""
+    return reconcile(build_bars_1d(spark, data_dir), daily(spark, data_dir))
+
+
 def upsert_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge price_bars into a fresh bar table in yearly batches of fetch time; returns the final table."""
     bars = _t(spark, data_dir).price_bars
@@ -253,6 +259,10 @@ def fresh_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.fresh_zones(weekly(spark, data_dir))
 
 
+def zone_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Z.zone_lifetimes(weekly(spark, data_dir))
+
+
 def follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.follow_through(weekly(spark, data_dir))
 
@@ -289,6 +299,10 @@ def multi_interval_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.multi_interval_zones(P.clean_bars(_t(spark, data_dir).price_bars))
 
 
+def confluent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.confluent_zones(weekly(spark, data_dir), daily(spark, data_dir))
+
+
 # ---- reports --------------------------------------------------------------------------------
 
 

@@ -66,11 +66,25 @@ def test_stream_bars_equal_batch_bars_of_counted_trades(spark, tmp_path):
     src = str(tmp_path / "feed")
     _write_feed(spark, rows, src)
     _end_marker(spark, src)
-    late = feed.run_finished_bars(spark, src, str(tmp_path / "bars"), str(tmp_path / "ck"), lateness_seconds=3600)
+    feed.run_finished_bars(spark, src, str(tmp_path / "bars"), str(tmp_path / "ck"), lateness_seconds=3600)
     got = spark.read.parquet(str(tmp_path / "bars"))
     want = build_bars(_counted(spark, rows, 3600), "15m")
     _same(got.select(*want.columns), want)
-    assert late > 0
+
+
+def test_late_trades_are_kept_once_whatever_the_batches(spark, tmp_path):
+    rows = _trades(7)
+    clean = ingest_trades(spark.createDataFrame(rows, TRADES))
+    want = sorted(r[0] for r in clean.join(_counted(spark, rows, 3600), "trade_id", "left_anti").select("trade_id").collect())
+    assert want
+    for name, size in (("one", len(rows)), ("many", len(rows) // 3)):
+        src, late = str(tmp_path / f"{name}-feed"), str(tmp_path / f"{name}-late")
+        for start in range(0, len(rows), size):
+            _write_feed(spark, rows[start : start + size], src)
+            if start + size >= len(rows):
+                _end_marker(spark, src)
+            feed.run_finished_bars(spark, src, str(tmp_path / f"{name}-bars"), str(tmp_path / f"{name}-ck"), late_table=late)
+        assert sorted(r["trade_id"] for r in spark.read.parquet(late).collect()) == want
 
 
 def test_stream_bars_with_ample_lateness_equal_batch_bars(spark, tmp_path):

@@ -32,7 +32,7 @@ from zonescan.sources import members as M
 from zonescan.sources import price_bars as P
 from zonescan.sources import trades as T
 from zonescan.sources import zone_list as L
-from zonescan.sources.tables import Tables, read_table
+from zonescan.sources.tables import Tables, table_path
 from zonescan.sources.upsert import fetch_batches, merge_price_bars_in_batches, yearly_cuts
 from zonescan.streaming import feed
 
@@ -467,18 +467,16 @@ def older_scan_report(spark: SparkSession, data_dir: str, index_key: str | None
 # ---- trade feed read as a stream ------------------------------------------------------------
 
 
-def _feed_copy(spark: SparkSession, data_dir: str, run: str) -> str:
-    """The trades table staged as a feed folder (a stream source reads folders), in stored order."""
-    source = os.path.join(run, "feed")
-    read_table(spark, data_dir, "trades").write.parquet(source)
-    return source
+def _feed(data_dir: str) -> str:
+    """The trades table as the source of a stream."""
+    return feed.stored_table(table_path(data_dir, "trades"))
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the trades table as a stream into a latest-price table and returns that table."""
     run = os.path.join(shared_dir(spark), f"latest-price-{uuid.uuid4().hex}")
     table = feed.run_latest_prices(
-        spark, _feed_copy(spark, data_dir, run), os.path.join(run, "table"), os.path.join(run, "checkpoint")
+        spark, _feed(data_dir), os.path.join(run, "table"), os.path.join(run, "checkpoint")
     )
     out = table.read()
     if out is None:
@@ -492,5 +490,5 @@ def stream_zone_touch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     zone_table = os.path.join(run, "zones")
     alert_zones(Z.reported_zones(weekly(spark, data_dir))).write.mode("overwrite").parquet(zone_table)
     alerts = os.path.join(run, "alerts")
-    feed.run_zone_touch_alerts(spark, _feed_copy(spark, data_dir, run), zone_table, alerts, os.path.join(run, "checkpoint"))
+    feed.run_zone_touch_alerts(spark, _feed(data_dir), zone_table, alerts, os.path.join(run, "checkpoint"))
     return feed.read_alerts(spark, alerts)

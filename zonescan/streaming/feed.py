@@ -20,7 +20,7 @@ from zonescan.sources.trades import clean_symbol, rejection_reason
 from zonescan.sources.versioned import VersionedTable
 
 DEFAULT_LATENESS_SECONDS = 3600
-LATE_METRIC = "late_trades"
+REPLAY_SECONDS = 86_400  # a print with a known trade_id is a replay if the last one came at most so long before
 
 
 def trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,6 +30,19 @@ def trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.load(source)
 
 
+def stored_table(path: str) -> str:
+    """``path`` as a pattern, which a stream reads in place whether it is a folder or a single file."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _with_deadline(trades: DataFrame, lateness_seconds: int, interval: str) -> DataFrame:
+    """Valid prints with the start of their bar, and the time by which a trade of it has to arrive."""
+    bar_ts = floor_ts(F.col("ts"), interval)
+    deadline = shift_ts(bar_ts, BAR_MICROS[interval] + lateness_seconds * 1_000_000)
+    return _valid(trades).withColumn("bar_ts", bar_ts).withColumn("deadline", deadline)
+
+
 def _valid(trades: DataFrame) -> DataFrame:
     """Valid prints with the cleaned symbol (stateless; other columns kept)."""
     return trades.filter(rejection_reason(F.col("symbol"), F.col("price"), F.col("qty")).isNull()).withColumn(
@@ -46,19 +59,11 @@ def finished_bars(trades: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SE
     every trade that could still count for it has arrived, and rows the watermark drops were too
     late to count anyway.  Only valid prints move the watermark (the validity filter runs before
     it), so a print with a broken price cannot close bars early.  Copies of a trade are removed
-    while they could still count.  Valid trades that arrive too late are counted in the observed
-    metric ``late_trades`` (rows).
+    while they could still count.  ``too_late_trades`` gives the trades that this leaves out.
     """
-    width = BAR_MICROS[interval]
-    delay_s = width // 1_000_000 + lateness_seconds
-    staged = (
-        _valid(trades).withColumn("bar_ts", floor_ts(F.col("ts"), interval))
-        .withColumn("deadline", shift_ts(F.col("bar_ts"), width + lateness_seconds * 1_000_000))
-        .withWatermark("deadline", f"{delay_s} seconds")
-    )
-    late = F.col("recv_ts") > F.col("deadline")
-    observed = staged.observe(LATE_METRIC, F.count(F.when(late, F.lit(1))).alias("late_rows"))
-    counted = observed.filter(~late).dropDuplicatesWithinWatermark(["trade_id"])
+    delay_s = BAR_MICROS[interval] // 1_000_000 + lateness_seconds
+    staged = _with_deadline(trades, lateness_seconds, interval).withWatermark("deadline", f"{delay_s} seconds")
+    counted = staged.filter(F.col("recv_ts") <= F.col("deadline")).dropDuplicatesWithinWatermark(["trade_id"])
     order = F.struct("ts", "trade_id")
     return (
         counted.groupBy("symbol", "bar_ts", "deadline")
@@ -74,34 +79,53 @@ def finished_bars(trades: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SE
     )
 
 
+def too_late_trades(
+    trades: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS, interval: str = "15m", replay_seconds: int = REPLAY_SECONDS
+) -> DataFrame:
+    """Trades whose first print arrived after the deadline of their bar, each once.
+
+    The prints of a trade form a session that ends when none has come for ``replay_seconds``.  Its earliest
+    arrival decides, so late replays of a counted trade are no late trades, and it doesn't matter how the
+    feed is divided into batches.
+    """
+    prints = _with_deadline(trades, lateness_seconds, interval).withWatermark("recv_ts", f"{replay_seconds} seconds")
+    first = F.min_by(F.struct("symbol", "ts", "price", "qty", "bar_ts", "deadline"), F.col("arrived"))
+    # The event-time column can't be an aggregate's order, so a plain copy is.
+    sessions = prints.withColumn("arrived", F.timestamp_micros(F.unix_micros("recv_ts"))).groupBy(
+        F.session_window("recv_ts", f"{replay_seconds} seconds"), "trade_id"
+    ).agg(F.min("arrived").alias("recv_ts"), first.alias("t"))
+    return sessions.filter(F.col("recv_ts") > F.col("t.deadline")).select("trade_id", "t.*", "recv_ts")
+
+
+def _append(rows: DataFrame, table: str, checkpoint: str) -> None:
+    """Append a stream's rows to a Parquet table until the available input is processed.
+
+    Restartable from ``checkpoint``; the file sink commits each batch exactly once.
+    """
+    query = (
+        rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table)
+    )
+    query.awaitTermination()
+
+
 def run_finished_bars(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     bar_table: str,
     checkpoint: str,
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
     interval: str = "15m",
-) -> int:
-    """Append finished bars (by default of 15 minutes) of the feed at ``source`` to the Parquet table ``bar_table``.
+    late_table: str | None = None,
+) -> None:
+    """Append finished bars (by default of 15 minutes) of a trade feed to the Parquet table ``bar_table``.
 
-    Runs until the available input is processed (restartable from ``checkpoint``; the file sink
-    commits each batch exactly once).  Returns the number of late rows seen in this run.
+    ``source`` is the feed's folder or a stream of trades.  With ``late_table``, trades that came too late for
+    their bar are appended there, once it is clear that they aren't replays.
     """
-    bars = finished_bars(trade_stream(spark, source), lateness_seconds, interval)
-    query = (
-        bars.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(bar_table)
-    )
-    query.awaitTermination()
-    late = 0
-    for progress in query.recentProgress:
-        row = (getattr(progress, "observedMetrics", None) or {}).get(LATE_METRIC)
-        if row is not None:
-            late += int(row["late_rows"] or 0)
-    return late
+    trades = trade_stream(spark, source) if isinstance(source, str) else source
+    _append(finished_bars(trades, lateness_seconds, interval), bar_table, os.path.join(checkpoint, "bars"))
+    if late_table:
+        _append(too_late_trades(trades, lateness_seconds, interval), late_table, os.path.join(checkpoint, "late"))
 
 
 def latest_prices(trades: DataFrame) -> DataFrame:

@@ -44,6 +44,39 @@ def build_bars(clean_trades: DataFrame, interval: str) -> DataFrame:
     )
 
 
+def partial_bars(clean_trades: DataFrame) -> DataFrame:
+    """15-minute bars that can still be merged: with the order of the trades that gave open and close."""
+    trades = clean_trades.select(
+        "symbol", floor_ts(F.col("ts"), "15m").alias("bar_ts"), F.col("price").alias("open"), F.col("price").alias("high"), F.col("price").alias("low"),
+        F.col("price").alias("close"), F.col("qty").alias("qty"), F.lit(1).cast("bigint").alias("n_trades"),
+        trade_order().alias("first"), trade_order().alias("last"),
+    )
+    return merge_partials(trades, "15m")
+
+
+def merge_partials(parts: DataFrame, interval: str) -> DataFrame:
+    """Partial bars of ``interval`` from partial bars of the same or shorter intervals, in any number and order."""
+    return parts.groupBy("symbol", floor_ts(F.col("bar_ts"), interval).alias("bar_ts")).agg(
+        F.min_by("open", "first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last").alias("close"),
+        F.sum("qty").alias("qty"),
+        F.sum("n_trades").alias("n_trades"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+
+
+def bars_from_partials(parts: DataFrame) -> dict[str, DataFrame]:
+    """Finished bars of every interval, each merged from those of the next shorter one."""
+    made = {}
+    for interval in INTERVALS:
+        parts = merge_partials(parts, interval)
+        made[interval] = parts.select("symbol", "bar_ts", "open", "high", "low", "close", F.col("qty").cast("double").alias("vol"), "n_trades")
+    return made
+
+
 def bars_as_series(bars: DataFrame) -> DataFrame:
     """Trade-built bars in the shape the scanners read (``ts`` instead of ``bar_ts``)."""
     return bars.select("symbol", F.col("bar_ts").alias("ts"), "open", "high", "low", "close", "vol")

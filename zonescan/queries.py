@@ -33,6 +33,7 @@ from zonescan.sources import price_bars as P
 from zonescan.sources import trades as T
 from zonescan.sources import zone_list as L
 from zonescan.sources.tables import Tables, table_path
+from zonescan.sources.trade_bars import TradeBarTable, arrival_batches, quarterly_cuts
 from zonescan.sources.upsert import fetch_batches, merge_price_bars_in_batches, yearly_cuts
 from zonescan.streaming import feed
 
@@ -150,6 +151,15 @@ def build_bars_1wk(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_bars(ingest_trades(spark, data_dir), "1wk")
 
 
+def refresh_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes up the trades quarter by quarter and returns the bars of all intervals."""
+    trades = _t(spark, data_dir).trades
+    table = TradeBarTable(spark, os.path.join(shared_dir(spark), f"trade-bars-{uuid.uuid4().hex}"))
+    for batch in arrival_batches(trades, quarterly_cuts(trades)):
+        table.refresh(batch)
+    return table.bars()
+
+
 def intraday_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.intraday_demand_zones(bars_as_series(build_bars_1h(spark, data_dir)))
 

@@ -37,6 +37,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._version_path(n, part))
 
+    def read_all(self, part: str) -> DataFrame | None:
+        """The rows of a part in all versions together, for parts that only grow."""
+        paths = [self._version_path(n, part) for n in range(1, self.current_version() + 1)]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and record it; returns the new version number."""
         self.stage(df)

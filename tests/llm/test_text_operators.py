@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -176,6 +177,36 @@ def test_passages_in_text_without_punctuation_share_a_run():
         assert np.intersect1d(repeated_spans.runs(one, 20)[0], repeated_spans.runs(other, 20)[0]).size
 
 
+@pytest.mark.parametrize("batch", [3, 1000])
+def test_repeated_runs_equal_a_plain_search(spark, batch):
+    draw = random.Random(8)
+    sentences = [f"{w.capitalize()} {w}." for w in "abcdefgh"]  # two words each, so runs of four have two sentences
+    rows = [(draw.choice((None, *range(12))), " ".join(draw.choices(sentences, k=draw.randrange(9)))) for _ in range(60)]
+    rows += rows[:10]  # repeated rows are one document
+    table = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(rows)], "doc_id bigint, text string, n int")
+    keys = {r["text"]: r["k"] for r in table.selectExpr("text", "xxhash64(text) k").collect()}
+    first: dict = {}
+    order = sorted({(i is not None, i or 0, keys[t], t) for i, t in rows})
+    kept = {}
+    for known, i, _, text in order:
+        parts = re.findall(r"\S+ \S+", text)
+        gone = set()
+        for at in range(len(parts) - 1):
+            if first.setdefault((parts[at], parts[at + 1]), (known, i, text, at)) != (known, i, text, at):
+                gone |= {at, at + 1}
+        kept[i if known else None, text] = [p for k, p in enumerate(parts) if k not in gone]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, str(batch))
+    try:
+        got = repeated_spans.remove_repeated_spans(table, 4).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(got) == len(rows)
+    for r in got:
+        assert re.findall(r"\S+ \S+", r["text"]) == kept[rows[r["n"]]], rows[r["n"]]
+
+
 @pytest.mark.parametrize("text", [t for t in ODD if t] + [prose(1, 40), "no stop " * 200])
 def test_sentences_join_to_the_text(text):
     data = text.encode()

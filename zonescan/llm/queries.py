@@ -22,14 +22,15 @@ from zonescan.llm.vector_blocks import usable
 from zonescan.session import shared_dir
 
 NEIGHBOURS = 20
-BATCH_ROWS = 1000
+BATCH_ROWS, BATCH_BYTES = 1000, "16m"
 MIN_QUALITY, MAX_TOXICITY = 0.3, 0.5
 MIN_WORDS, MAX_REPEATED_PCT = 50, 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder; rows go to Python tasks in small batches, as texts may be long."""
+    """A table of the folder; rows go to Python tasks in small batches, by bytes too, as texts may be long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

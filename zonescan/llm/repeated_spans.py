@@ -1,34 +1,41 @@
 """Removal of passages that repeat across documents, by hashing runs of consecutive sentences.
 
-From every sentence on, and back from every sentence, the shortest run of whole sentences with
-enough words is hashed.  A run that occurs more than once anywhere keeps its first occurrence; the
-sentences of all others go.  A repeated passage of whole sentences with twice the words of a run is
-therefore found from its first sentence to its last, wherever it stands.
+From every sentence on, and back from every sentence, the shortest run of sentences with enough words is
+hashed; no sentence has so many words alone.  A run that occurs more than once anywhere keeps its first
+occurrence; the sentences of all others go.  Most occurrences of a very common run meet an earlier one in
+their own batch of documents already, so only one of them in each batch is shuffled and compared with
+those of all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescan.llm.words import hash_words, mix
 from zonescan.session import shared_dir
 
-RUN_WORDS = 20
-LONG_SENTENCE_WORDS = 40
-CUT_WORDS = 8  # most words between cuts in longer ones; any 51 words that repeat there hold a whole run
-_RUNS = "array<struct<run:bigint,first:int,last:int>>"
+RUN_WORDS = 20  # with fewer, stock phrases that good documents share would go too
+LONG_SENTENCE_WORDS = 16  # any 51 words that repeat hold a whole run, with or without punctuation
+_PLACE = ["doc_id", "text_key", "first", "last"]
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 2**64)
+_RUNS = (
+    "struct<runs:array<struct<run:bigint,first:int,last:int,again:boolean>>,"
+    "later:array<struct<own_first:int,own_last:int,doc_id:bigint,text_key:bigint,first:int,last:int>>>"
+)
 
 _SPACE, _STOP = (np.isin(np.arange(256), list(signs)) for signs in (b" \t\n\r\x0b\x0c", b".!?"))
 _NEWLINE = ord("\n")
-_STEP = 0x9E3779B97F4A7C15
-_BACK = pow(_STEP, -1, 2**64)
 
 
 def sentence_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -36,9 +43,8 @@ def sentence_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
     A sentence ends with ``.``, ``!`` or ``?`` before white space, or with its line; the white space
     after it belongs to it.  Longer sentences than LONG_SENTENCE_WORDS, as in text without punctuation,
-    are also cut before the word with the smallest hash among any CUT_WORDS neighbours, so equal
-    passages are cut alike but for their edges.
-    Joined, the sentences give the text.
+    are also cut before the word with the smallest hash among so many neighbours, so equal passages are
+    cut alike but for their edges.  Joined, the sentences give the text.
     """
     data = np.frombuffer(text, np.uint8)
     if not len(data):
@@ -52,12 +58,13 @@ def sentence_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     after = np.searchsorted(at, np.flatnonzero(ends), side="right")
     starts = at[np.unique(after[after < len(at)])]
     starts = np.concatenate(([0], starts[words[starts] > 0], [len(data)]))
-    picked = []
-    for i in np.flatnonzero(np.diff(words[starts]) > LONG_SENTENCE_WORDS):
-        least = sliding_window_view(hash_words(text[starts[i] : starts[i + 1]].split()), CUT_WORDS).argmin(axis=1)
-        picked.append(at[words[starts[i]] + np.unique(np.arange(len(least)) + least)])
-    if picked:
-        starts = np.union1d(starts, np.concatenate(picked))
+    sizes = np.diff(words[starts])
+    if sizes.max() > LONG_SENTENCE_WORDS:
+        windows = sliding_window_view(hash_words(text.split()), LONG_SENTENCE_WORDS)
+        left = np.repeat(words[starts[1:]], sizes) - np.arange(words[-1])  # words from each one to the end of its sentence
+        inside = np.flatnonzero((left >= LONG_SENTENCE_WORDS) & (np.repeat(sizes, sizes) > LONG_SENTENCE_WORDS))
+        cuts = inside + windows[inside].argmin(axis=1)
+        starts = np.union1d(starts, at[cuts[cuts > 0]])
     return starts, words[starts]
 
 
@@ -96,13 +103,42 @@ def without_sentences(text: bytes, ranges: np.ndarray) -> tuple[bytes, int, int]
 
 
 def _find_runs(min_words: int):
-    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = [runs(t.as_py() or b"", min_words) for t in batch]
-            ends = np.cumsum([0, *(len(f[0]) for f in found)])
-            run, first, last = (np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)]) for i in range(3))
-            fields = [pa.array(run), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["run", "first", "last"]))
+    """Runs of each document; ``again`` marks those that a later place of the same batch has too.
+
+    ``later`` holds these later places instead, each with the batch's first place of the run.
+    """
+
+    def find(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ids, keys, texts in batches:
+            found = [runs(t.as_py() or b"", min_words) for t in texts]
+            counts = np.array([len(f[0]) for f in found], np.int64)
+            run, first, last = (np.concatenate([np.empty(0, np.int64), *(f[i] for f in found)]) for i in range(3))
+            row = np.repeat(np.arange(len(counts)), counts)
+            known, number = np.asarray(ids.is_valid()), ids.fill_null(0).to_numpy(zero_copy_only=False)
+            documents = np.column_stack((known, number, keys.to_numpy(zero_copy_only=False)))
+            place = np.unique(documents, axis=0, return_inverse=True)[1].ravel()  # equal rows are one document
+            order = np.lexsort((first, place[row], run))
+            new = np.append(True, run[order][1:] != run[order][:-1])[: len(run)]
+            origin = np.empty(len(run), np.int64)
+            origin[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(run)), 0))]
+            earliest = (place[row] == place[row[origin]]) & (first == first[origin])
+            again = np.zeros(len(run), bool)
+            again[origin[~earliest]] = True
+            of = origin[~earliest]
+            first, last = first.astype(np.int32), last.astype(np.int32)
+            columns = {
+                "runs": (earliest, {"run": run[earliest], "first": first[earliest], "last": last[earliest], "again": again[earliest]}),
+                "later": (~earliest, {
+                    "own_first": first[~earliest], "own_last": last[~earliest], "doc_id": ids.take(pa.array(row[of])),
+                    "text_key": keys.take(pa.array(row[of])), "first": first[of], "last": last[of],
+                }),
+            }
+            sides = []
+            for name, (chosen, values) in columns.items():
+                ends = np.append(0, np.cumsum(np.bincount(row[chosen], minlength=len(counts))))
+                rows = pa.StructArray.from_arrays([v if isinstance(v, pa.Array) else pa.array(v) for v in values.values()], [*values])
+                sides.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows))
+            yield pa.StructArray.from_arrays(sides, ["runs", "later"])
 
     return F.arrow_udf(find, _RUNS)
 
@@ -120,27 +156,38 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
 
 
 def remove_repeated_spans(documents: DataFrame, min_words: int = RUN_WORDS) -> DataFrame:
-    """Every document without the sentences that an earlier place has in the same surroundings.
+    """Every document without the runs of sentences that an earlier place has.
 
     Takes ``doc_id, text`` and any other columns, and returns them all, ``text`` shortened, with
     ``n_sentences``, ``n_removed`` and ``repeats_of`` (ids of the documents where removed passages
-    first occur) in a struct ``spans``, which replaces a column of that name.  Earlier means a
-    smaller doc_id, then an earlier place in the text; null ids come first.  Rows with the same id
-    and text are one document.  Null texts stay null, and texts under ``min_words`` words stay whole.
+    first occur) in a struct ``spans``, which replaces a column of that name.  Earlier means a smaller
+    doc_id, then an earlier place in the text; null ids come first.  Rows with the same id and text are
+    one document.  Null texts stay null, and texts under ``min_words`` words stay whole.
     """
-    shared_dir(documents.sparkSession)
+    spark = documents.sparkSession
     key = F.xxhash64("text")
-    spans = documents.where(F.col("text").isNotNull()).select("doc_id", key.alias("text_key"), F.explode(_find_runs(min_words)(F.col("text").cast("binary"))).alias("r"))
-    spans = spans.select("doc_id", "text_key", "r.*")
-    place = F.struct("doc_id", "text_key", "first")
-    repeated = spans.groupBy("run").agg(F.count("*").alias("times"), F.min(place).alias("origin")).where("times > 1").select("run", "origin")
-    later = spans.join(repeated, "run").where(~F.struct("doc_id", "text_key", "first").eqNullSafe(F.col("origin")))
-    found = later.groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("ranges"), F.collect_set("origin.doc_id").alias("repeats_of")
+    once = documents.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), key.alias("text_key"), F.col("text").cast("binary").alias("text"))
+    path = f"{shared_dir(spark)}/runs-{uuid4().hex}"
+    once.select("doc_id", "text_key", _find_runs(min_words)("doc_id", "text_key", "text").alias("found")).write.parquet(path)
+    found = spark.read.parquet(path)
+    # The first place of each run in every batch meets those of the other batches.
+    in_order = Window.partitionBy("run").orderBy(*_PLACE)
+    met = found.select("doc_id", "text_key", F.inline("found.runs")).select(
+        *_PLACE, "again", F.row_number().over(in_order).alias("number"), F.first(F.struct(*_PLACE)).over(in_order).alias("origin")
+    ).where((F.col("number") > 1) | F.col("again")).checkpoint()
+    elsewhere = met.where(~F.struct(*_PLACE).eqNullSafe(F.col("origin"))).select(*_PLACE, F.col("origin.doc_id").alias("origin"))
+    # Places with an earlier one in their batch have its origin; no such place is shared by many rows.
+    same_batch = found.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), F.inline("found.later")).alias("l")
+    known = met.where("again").select(*_PLACE, F.col("origin.doc_id").alias("origin")).alias("k")
+    same = reduce(and_, (F.col(f"l.{c}").eqNullSafe(F.col(f"k.{c}")) for c in _PLACE))
+    later = elsewhere.unionByName(
+        same_batch.join(known, same).select(F.col("own_id").alias("doc_id"), F.col("own_key").alias("text_key"), F.col("own_first").alias("first"), F.col("own_last").alias("last"), "k.origin")
     )
+    found = later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"), F.collect_set("origin").alias("repeats_of"))
     found = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), F.struct("ranges", "repeats_of").alias("found"))
     columns = [c for c in documents.columns if c != "spans"]
-    whole = documents.select(F.struct(*columns).alias("row"), "doc_id", "text", key.alias("text_key"))
+    others = F.struct(F.lit(0).alias("_"), *(c for c in columns if c != "text"))
+    whole = documents.select(others.alias("row"), "doc_id", "text", key.alias("text_key"))
     joined = whole.join(found, whole["doc_id"].eqNullSafe(found["found_id"]) & (whole["text_key"] == found["found_key"]), "left")
     cut = F.arrow_udf(_cut, "struct<text:string,n_sentences:bigint,n_removed:bigint>")
     cleaned = joined.select("row", F.col("text").isNull().alias("none"), "found", cut(F.col("text").cast("binary"), "found.ranges").alias("cut"))

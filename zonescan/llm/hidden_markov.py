@@ -21,7 +21,6 @@ from zonescan.llm.words import hash_words, split_words
 from zonescan.session import shared_dir
 
 STATES = 6
-OWN_COUNT = 200  # words with so many tokens have state counts of their own
 SHARED_GROUPS = 2**13  # for less usual words, by hash
 WINDOW = 256  # training cuts texts into stretches of this many tokens; scoring never does
 START_TEXTS, START_ROUNDS = 1000, 12  # a first model comes from about so many texts
@@ -151,13 +150,18 @@ class FrequentWords:
 
     @classmethod
     def grouped(cls, keys: np.ndarray, counts: np.ndarray) -> FrequentWords:
-        own = counts >= OWN_COUNT
+        own = cls.usual(counts)
         shared = 1 + own.sum() + (keys & (SHARED_GROUPS - 1))
         return cls(keys, counts, np.where(own, np.cumsum(own), shared))
 
+    @staticmethod
+    def usual(counts: np.ndarray) -> np.ndarray:
+        """Words with state counts of their own; there are more of them in a larger corpus, at most its square root."""
+        return counts >= np.sqrt(counts.sum())
+
     def shares(self, total: int, distinct: int) -> np.ndarray:
         """Each group's part of the add-one counts, and its words (all unseen ones as one) for each token."""
-        n = 1 + int((self.counts >= OWN_COUNT).sum()) + SHARED_GROUPS
+        n = 1 + int(self.usual(self.counts).sum()) + SHARED_GROUPS
         share = np.bincount(self.groups, self.counts + 1, n) / (total + distinct + 1)
         words = np.bincount(self.groups, minlength=n).astype(float)
         share[0], words[0] = 1 - share.sum(), distinct + 1 - len(self.keys)

@@ -2,41 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonescan.session import shared_dir
 
 
-def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
-    """Relink every node's neighbours to the smallest node among them and itself.
+def _with_smallest(links: DataFrame, *also: Column) -> DataFrame:
+    """Distinct links, each with ``low``, the smallest among the first node ``a`` and its neighbours ``b``.
 
-    With ``larger_only`` the neighbours above the node move, otherwise the node and those below it.
+    One shuffle by node serves all of it.
     """
-    pairs = links if not larger_only else links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    joined = pairs.join(smallest, "a")
-    if larger_only:
-        moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        moved = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(smallest.select("a", F.col("low").alias("b")))
-    return moved.where(F.col("a") != F.col("b")).distinct()
+    links = links.where("a is not null and b is not null").repartition("a")
+    smallest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), *also)
+    return links.distinct().join(smallest, "a")
+
+
+def _move_larger(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest node around it; ``moved`` tells if that is another."""
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    # As low is never above a, this asks for b > a; naming both sides keeps it above the shared shuffle.
+    larger = _with_smallest(both).where(F.greatest("b", "low") > F.col("a"))
+    return larger.select(F.col("b").alias("a"), F.col("low").alias("b"), (F.col("low") != F.col("a")).alias("moved"))
+
+
+def _move_smaller(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them; ``moved`` tells if any link changed yet."""
+    # The link to the smallest neighbour stands for the node itself.
+    own = F.col("b") == F.col("low")
+    found = _with_smallest(links, F.bool_or("moved").alias("any_moved"))
+    return found.select(F.when(own, F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"), (~own | F.col("any_moved")).alias("moved"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a, b``); the smallest node names it.
 
-    Links may repeat, run either way or join a node to itself; such a node alone is left out.  All
-    steps are joins and grouped minima, so a node with very many links is combined before a shuffle.
+    Links may repeat, run either way or join a node to itself; such a node alone is left out.  Each step
+    is one shuffle by node.  A node with very many links passes through its task as a stream of number pairs.
     """
     shared_dir(links.sparkSession)
-    now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(F.col("a") != F.col("b")).distinct().checkpoint()
-    seen = None
-    while True:
-        now = _towards_smallest(_towards_smallest(now, True), False).checkpoint()
-        # Links point to smaller nodes; nothing moves any more once the same links come out again.
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+    now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(F.col("a") != F.col("b")).checkpoint()
+    moving = True
+    while moving:
+        now = _move_smaller(_move_larger(now.select("a", "b"))).checkpoint()
+        moving = not now.where("moved").isEmpty()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())

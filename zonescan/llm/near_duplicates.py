@@ -278,7 +278,8 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percen
         .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.min("sketch").alias("sketch"), F.min_by("bands", "row_key").alias("bands"))
         .checkpoint()
     )
-    members = sets.select("set_key", F.explode("bands").alias("bucket"))
+    # One shuffle by bucket serves both the choice of centres and the join with them.
+    members = sets.select("set_key", F.explode("bands").alias("bucket")).where("bucket is not null").repartition("bucket")
     order = F.struct(F.xxhash64("set_key", "bucket"), F.col("set_key").alias("set_key"))
     centres = (
         members.groupBy("bucket")

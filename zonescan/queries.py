@@ -24,7 +24,7 @@ from zonescan.plans import report as R
 from zonescan.plans import report_changes as C
 from zonescan.plans import walk_forward as W
 from zonescan.plans import zones as Z
-from zonescan.plans.alerts import alert_zones, touching_trades, zone_touch_alerts as touch_alerts
+from zonescan.plans.alerts import alert_zones, replay_zone_alerts as replay_alerts, touching_trades, trades_in_force, zone_touch_alerts as touch_alerts
 from zonescan.plans.reconcile import reconcile_daily_bars as reconcile
 from zonescan.plans.zone_table import ZoneTable
 from zonescan.session import shared_dir
@@ -399,6 +399,20 @@ def zone_touch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return touch_alerts(zones, T.ingest_trades(trades.join(broadcast_if_small(touching), "trade_id", "left_semi")))
 
 
+def replay_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that past weekly reports would have raised: trades inside a zone while its report was the latest.
+
+    As with ``zone_touch_alerts``, only trades with a print inside a zone are reduced to one row each.
+    """
+    shared_dir(spark)
+    columns = ("as_of", "symbol", "zone_ts", "zone_low", "zone_high")
+    reports = W.walk_forward_by_zone(weekly(spark, data_dir)).select(*columns).checkpoint()
+    trades = _t(spark, data_dir).trades
+    prints = T.validate(trades).filter(F.col("reason").isNull())
+    touching = trades_in_force(reports, prints).select("trade_id").distinct().checkpoint()
+    return replay_alerts(reports, T.ingest_trades(trades.join(broadcast_if_small(touching), "trade_id", "left_semi")))
+
+
 # ---- backtest of a zone list ----------------------------------------------------------------
 
 

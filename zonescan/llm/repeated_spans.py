@@ -26,12 +26,14 @@ from zonescan.session import shared_dir
 
 RUN_WORDS = 20  # with fewer, stock phrases that good documents share would go too
 LONG_SENTENCE_WORDS = 16  # any 51 words that repeat hold a whole run, with or without punctuation
-_PLACE = ["doc_id", "text_key", "first", "last"]
+# A span is the first sentence of a run and its last one, in 32 and 31 bits.  In the lowest bit, shuffled runs
+# tell whether they come again in the same batch; most of the shuffled data are such places.
+_PLACE = ["doc_id", "text_key", "span"]
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 2**64)
 _RUNS = (
-    "struct<runs:array<struct<run:bigint,first:int,last:int,again:boolean>>,"
-    "later:array<struct<own_first:int,own_last:int,doc_id:bigint,text_key:bigint,first:int,last:int>>>"
+    "struct<runs:array<struct<run:bigint,span:bigint>>,"
+    "later:array<struct<own_span:bigint,doc_id:bigint,text_key:bigint,span:bigint>>>"
 )
 
 _SPACE, _STOP = (np.isin(np.arange(256), list(signs)) for signs in (b" \t\n\r\x0b\x0c", b".!?"))
@@ -103,7 +105,7 @@ def without_sentences(text: bytes, ranges: np.ndarray) -> tuple[bytes, int, int]
 
 
 def _find_runs(min_words: int):
-    """Runs of each document; ``again`` marks those that a later place of the same batch has too.
+    """Runs of each document; the spans mark those that a later place of the same batch has too.
 
     ``later`` holds these later places instead, each with the batch's first place of the run.
     """
@@ -125,12 +127,11 @@ def _find_runs(min_words: int):
             again = np.zeros(len(run), bool)
             again[origin[~earliest]] = True
             of = origin[~earliest]
-            first, last = first.astype(np.int32), last.astype(np.int32)
+            span = first.astype(np.int64) << 32 | last.astype(np.int64) << 1
             columns = {
-                "runs": (earliest, {"run": run[earliest], "first": first[earliest], "last": last[earliest], "again": again[earliest]}),
+                "runs": (earliest, {"run": run[earliest], "span": (span | again)[earliest]}),
                 "later": (~earliest, {
-                    "own_first": first[~earliest], "own_last": last[~earliest], "doc_id": ids.take(pa.array(row[of])),
-                    "text_key": keys.take(pa.array(row[of])), "first": first[of], "last": last[of],
+                    "own_span": span[~earliest], "doc_id": ids.take(pa.array(row[of])), "text_key": keys.take(pa.array(row[of])), "span": span[of],
                 }),
             }
             sides = []
@@ -147,8 +148,8 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     out, total, gone = [], [], []
     for text, found in zip(texts, ranges, strict=True):
         text = text.as_py() or b""
-        pairs = np.array([(r["first"], r["last"]) for r in found.as_py() or []], np.int64).reshape(-1, 2)
-        kept, n, removed = without_sentences(text, pairs)
+        spans = np.array(found.as_py() or [], np.int64)
+        kept, n, removed = without_sentences(text, np.column_stack((spans >> 32, (spans & 0xFFFFFFFF) >> 1)))
         out.append(kept.decode())
         total.append(n)
         gone.append(removed)
@@ -172,18 +173,24 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = RUN_WORDS) -> D
     found = spark.read.parquet(path)
     # The first place of each run in every batch meets those of the other batches.
     in_order = Window.partitionBy("run").orderBy(*_PLACE)
-    met = found.select("doc_id", "text_key", F.inline("found.runs")).select(
-        *_PLACE, "again", F.row_number().over(in_order).alias("number"), F.first(F.struct(*_PLACE)).over(in_order).alias("origin")
-    ).where((F.col("number") > 1) | F.col("again")).checkpoint()
+    again = F.col("span").bitwiseAND(1) == 1
+    bare = lambda span: F.col(span).bitwiseAND(-2).alias("span")
+    # Plain columns in the window: a struct would be shuffled beside them.
+    numbered = found.select("doc_id", "text_key", F.inline("found.runs")).select(
+        *_PLACE, F.row_number().over(in_order).alias("number"), *(F.first(c).over(in_order).alias(f"first_{c}") for c in _PLACE)
+    )
+    origin = F.struct(F.col("first_doc_id").alias("doc_id"), F.col("first_text_key").alias("text_key"), bare("first_span"))
+    numbered.where((F.col("number") > 1) | again).select("doc_id", "text_key", bare("span"), again.alias("again"), origin.alias("origin")).write.parquet(f"{path}-met")
+    met = spark.read.parquet(f"{path}-met")
     elsewhere = met.where(~F.struct(*_PLACE).eqNullSafe(F.col("origin"))).select(*_PLACE, F.col("origin.doc_id").alias("origin"))
     # Places with an earlier one in their batch have its origin; no such place is shared by many rows.
     same_batch = found.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), F.inline("found.later")).alias("l")
     known = met.where("again").select(*_PLACE, F.col("origin.doc_id").alias("origin")).alias("k")
     same = reduce(and_, (F.col(f"l.{c}").eqNullSafe(F.col(f"k.{c}")) for c in _PLACE))
     later = elsewhere.unionByName(
-        same_batch.join(known, same).select(F.col("own_id").alias("doc_id"), F.col("own_key").alias("text_key"), F.col("own_first").alias("first"), F.col("own_last").alias("last"), "k.origin")
+        same_batch.join(known, same).select(F.col("own_id").alias("doc_id"), F.col("own_key").alias("text_key"), F.col("own_span").alias("span"), "k.origin")
     )
-    found = later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"), F.collect_set("origin").alias("repeats_of"))
+    found = later.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("ranges"), F.collect_set("origin").alias("repeats_of"))
     found = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), F.struct("ranges", "repeats_of").alias("found"))
     columns = [c for c in documents.columns if c != "spans"]
     others = F.struct(F.lit(0).alias("_"), *(c for c in columns if c != "text"))

@@ -2,8 +2,8 @@
 
 The feeds are small invented trade tables written as Parquet files in arrival order.  A feed that
 ends would never close its last bars, so the bar tests append one end-of-feed print far in the
-future.  It is a valid print (invalid ones do not move the watermark), and its own bar can never
-close, so it only moves the watermark and never reaches the bar table.
+future.  It is a valid print (invalid ones do not move the clock), and its own bar can never
+close, so it only moves the clock and never reaches the bar table.
 """
 
 from __future__ import annotations
@@ -87,6 +87,32 @@ def test_late_trades_are_kept_once_whatever_the_batches(spark, tmp_path):
         assert sorted(r["trade_id"] for r in spark.read.parquet(late).collect()) == want
 
 
+def test_replay_days_later_is_no_late_trade(spark, tmp_path):
+    src, late, bars = (str(tmp_path / name) for name in ("feed", "late", "bars"))
+    trade = (1, "AAA", "NSE", T0, 100.0, 5, None, T0)  # invented, like its neighbour and the replay
+    day = dt.timedelta(days=1)
+    for rows in ([trade], [(2, "AAA", "NSE", T0 + 3 * day, 90.0, 1, None, T0 + 3 * day), (*trade[:-1], T0 + 3 * day)]):
+        _write_feed(spark, rows, src)
+        feed.run_finished_bars(spark, src, bars, str(tmp_path / "ck"), late_table=late)
+    _end_marker(spark, src)
+    feed.run_finished_bars(spark, src, bars, str(tmp_path / "ck"), late_table=late)
+    assert spark.read.parquet(late).count() == 0
+    assert sorted(map(tuple, spark.read.parquet(bars).select("close", "n_trades").collect())) == [(90.0, 1), (100.0, 1)]
+
+
+def test_trade_stamped_in_the_future_closes_no_bar(spark, tmp_path):
+    src, bars = str(tmp_path / "feed"), str(tmp_path / "bars")
+    minute = dt.timedelta(minutes=1)
+    wrong = (1, "BBB", "NSE", T0 + dt.timedelta(days=9), 7.0, 1, None, T0)  # invented: a clock set wrongly
+    for rows in ([wrong, (2, "AAA", "NSE", T0, 100.0, 5, None, T0)], [(3, "AAA", "NSE", T0 + minute, 101.0, 5, None, T0 + minute)]):
+        _write_feed(spark, rows, src)
+        feed.run_finished_bars(spark, src, bars, str(tmp_path / "ck"))
+    _end_marker(spark, src)
+    feed.run_finished_bars(spark, src, bars, str(tmp_path / "ck"))
+    got = spark.read.parquet(bars).where("symbol = 'AAA'").select("open", "close", "n_trades")
+    assert list(map(tuple, got.collect())) == [(100.0, 101.0, 2)]
+
+
 def test_stream_bars_with_ample_lateness_equal_batch_bars(spark, tmp_path):
     rows = _trades(2)
     src = str(tmp_path / "feed")

@@ -77,13 +77,13 @@ def settle(trades: DataFrame) -> DataFrame:
     )
 
 
-def ingest_trades(trades: DataFrame) -> DataFrame:
-    """Clean trades: valid prints, one row per trade_id, with its earliest ``recv_ts``."""
+def ingest_trades(trades: DataFrame, content: list[str] = _CONTENT) -> DataFrame:
+    """Clean trades: valid prints, one row per trade_id, with its earliest ``recv_ts`` and the ``content`` columns."""
     valid = validate(trades).filter(F.col("reason").isNull())
     return valid.groupBy("trade_id").agg(
-        F.min_by(F.struct(*_CONTENT), F.col("recv_ts")).alias("t"),
+        F.min_by(F.struct(*content), F.col("recv_ts")).alias("t"),
         F.min("recv_ts").alias("recv_ts"),
-    ).select("trade_id", *[F.col(f"t.{c}").alias(c) for c in _CONTENT], "recv_ts")
+    ).select("trade_id", *[F.col(f"t.{c}").alias(c) for c in content], "recv_ts")
 
 
 def trade_quarantine(trades: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescan.functions.text import BAR_MICROS, floor_ts, shift_ts
+from zonescan.operators.bars import build_bars
 from zonescan.plans.alerts import touching_trades
 from zonescan.sources.tables import TRADES
-from zonescan.sources.trades import clean_symbol, rejection_reason
+from zonescan.sources.trades import clean_symbol, ingest_trades, rejection_reason
 from zonescan.sources.versioned import VersionedTable
 
 DEFAULT_LATENESS_SECONDS = 3600
-REPLAY_SECONDS = 86_400  # a print with a known trade_id is a replay if the last one came at most so long before
 
 
 def trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,13 +36,6 @@ def stored_table(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _with_deadline(trades: DataFrame, lateness_seconds: int, interval: str) -> DataFrame:
-    """Valid prints with the start of their bar, and the time by which a trade of it has to arrive."""
-    bar_ts = floor_ts(F.col("ts"), interval)
-    deadline = shift_ts(bar_ts, BAR_MICROS[interval] + lateness_seconds * 1_000_000)
-    return _valid(trades).withColumn("bar_ts", bar_ts).withColumn("deadline", deadline)
-
-
 def _valid(trades: DataFrame) -> DataFrame:
     """Valid prints with the cleaned symbol (stateless; other columns kept)."""
     return trades.filter(rejection_reason(F.col("symbol"), F.col("price"), F.col("qty")).isNull()).withColumn(
@@ -50,62 +43,19 @@ def _valid(trades: DataFrame) -> DataFrame:
     )
 
 
-def finished_bars(trades: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS, interval: str = "15m") -> DataFrame:
-    """Bars of ``interval`` from a trade stream, each emitted once it can no longer change.
+def new_trades(prints: DataFrame, earlier: DataFrame | None, lateness_seconds: int = DEFAULT_LATENESS_SECONDS, interval: str = "15m") -> DataFrame:
+    """Valid trades of a batch that aren't among the ``earlier`` ones, each once, with the start and deadline of their bar.
 
-    A trade counts when it arrives (earliest ``recv_ts``) by its bar's deadline, bar end plus the
-    allowed lateness.  The watermark is kept on the deadline with a delay of one bar plus the
-    lateness, which keeps it at or behind the latest arrival time: a bar is emitted only after
-    every trade that could still count for it has arrived, and rows the watermark drops were too
-    late to count anyway.  Only valid prints move the watermark (the validity filter runs before
-    it), so a print with a broken price cannot close bars early.  Copies of a trade are removed
-    while they could still count.  ``too_late_trades`` gives the trades that this leaves out.
+    The deadline is the time by which a trade has to arrive to count: the end of its bar plus the allowed lateness.
     """
-    delay_s = BAR_MICROS[interval] // 1_000_000 + lateness_seconds
-    staged = _with_deadline(trades, lateness_seconds, interval).withWatermark("deadline", f"{delay_s} seconds")
-    counted = staged.filter(F.col("recv_ts") <= F.col("deadline")).dropDuplicatesWithinWatermark(["trade_id"])
-    order = F.struct("ts", "trade_id")
-    return (
-        counted.groupBy("symbol", "bar_ts", "deadline")
-        .agg(
-            F.min_by("price", order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            F.sum("qty").cast("double").alias("vol"),
-            F.count(F.lit(1)).alias("n_trades"),
-        )
-        .drop("deadline")
-    )
-
-
-def too_late_trades(
-    trades: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS, interval: str = "15m", replay_seconds: int = REPLAY_SECONDS
-) -> DataFrame:
-    """Trades whose first print arrived after the deadline of their bar, each once.
-
-    The prints of a trade form a session that ends when none has come for ``replay_seconds``.  Its earliest
-    arrival decides, so late replays of a counted trade are no late trades, and it doesn't matter how the
-    feed is divided into batches.
-    """
-    prints = _with_deadline(trades, lateness_seconds, interval).withWatermark("recv_ts", f"{replay_seconds} seconds")
-    first = F.min_by(F.struct("symbol", "ts", "price", "qty", "bar_ts", "deadline"), F.col("arrived"))
-    # The event-time column can't be an aggregate's order, so a plain copy is.
-    sessions = prints.withColumn("arrived", F.timestamp_micros(F.unix_micros("recv_ts"))).groupBy(
-        F.session_window("recv_ts", f"{replay_seconds} seconds"), "trade_id"
-    ).agg(F.min("arrived").alias("recv_ts"), first.alias("t"))
-    return sessions.filter(F.col("recv_ts") > F.col("t.deadline")).select("trade_id", "t.*", "recv_ts")
-
-
-def _append(rows: DataFrame, table: str, checkpoint: str) -> None:
-    """Append a stream's rows to a Parquet table until the available input is processed.
-
-    Restartable from ``checkpoint``; the file sink commits each batch exactly once.
-    """
-    query = (
-        rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table)
-    )
-    query.awaitTermination()
+    trades = ingest_trades(prints, ["symbol", "ts", "price", "qty"])
+    if earlier is not None:
+        # A replay has the time of its trade, so only that span of the earlier trades is read.
+        first, last = _valid(prints).agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+        span = F.col("ts").between(*(F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last)))
+        trades = trades.join(earlier.where(span).select("trade_id"), "trade_id", "left_anti")
+    bar_ts = floor_ts(F.col("ts"), interval)
+    return trades.withColumn("bar_ts", bar_ts).withColumn("deadline", shift_ts(bar_ts, BAR_MICROS[interval] + lateness_seconds * 1_000_000))
 
 
 def run_finished_bars(
@@ -119,13 +69,46 @@ def run_finished_bars(
 ) -> None:
     """Append finished bars (by default of 15 minutes) of a trade feed to the Parquet table ``bar_table``.
 
-    ``source`` is the feed's folder or a stream of trades.  With ``late_table``, trades that came too late for
-    their bar are appended there, once it is clear that they aren't replays.
+    ``source`` is the feed's folder or a stream of trades.  A trade counts when it first arrives by its bar's
+    deadline; with ``late_table``, the others are appended there, each once.  A bar is written once it can no
+    longer change: when the feed's clock has passed its deadline.  The clock is the latest bar start among valid
+    trades, never ahead of their arrival, so a print with a broken price or a time in the future closes no bar.
+
+    Each batch stores its new trades next to the checkpoint, where later batches find the trades of open bars
+    and recognise replays.  All tables have a ``batch_id=<n>`` folder per batch, which a batch repeated after a
+    restart writes again.
     """
     trades = trade_stream(spark, source) if isinstance(source, str) else source
-    _append(finished_bars(trades, lateness_seconds, interval), bar_table, os.path.join(checkpoint, "bars"))
-    if late_table:
-        _append(too_late_trades(trades, lateness_seconds, interval), late_table, os.path.join(checkpoint, "late"))
+    stored, clocks = os.path.join(checkpoint, "trades"), os.path.join(checkpoint, "clock")
+
+    def take_up(batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch_id={batch_id}"
+        before = spark.read.parquet(os.path.join(clocks, f"batch_id={batch_id - 1}")).first()["clock"] if batch_id else None
+        earlier = spark.read.schema(FEED_TRADES).parquet(stored).where(F.col("batch_id") < batch_id) if batch_id else None
+        new_trades(batch, earlier, lateness_seconds, interval).write.mode("overwrite").parquet(os.path.join(stored, folder))
+
+        new = spark.read.parquet(os.path.join(stored, folder))
+        latest = new.agg(F.max(F.unix_micros(F.least("bar_ts", "recv_ts")))).first()[0]
+        clock = max((c for c in (before, latest) if c is not None), default=None)
+        closed = F.col("deadline") < F.timestamp_micros(F.lit(clock).cast("bigint"))
+        if before is not None:
+            closed &= F.col("deadline") >= F.timestamp_micros(F.lit(before))
+        known = spark.read.schema(FEED_TRADES).parquet(stored).where(F.col("batch_id") <= batch_id)
+        counted = known.where(closed & (F.col("recv_ts") <= F.col("deadline")))
+        build_bars(counted, interval).write.mode("overwrite").parquet(os.path.join(bar_table, folder))
+        if late_table:
+            new.where(F.col("recv_ts") > F.col("deadline")).write.mode("overwrite").parquet(os.path.join(late_table, folder))
+        spark.createDataFrame([(clock,)], "clock bigint").coalesce(1).write.mode("overwrite").parquet(os.path.join(clocks, folder))
+
+    query = (
+        trades.writeStream.option("checkpointLocation", os.path.join(checkpoint, "feed")).foreachBatch(take_up).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+
+
+FEED_TRADES = (
+    "trade_id bigint, symbol string, ts timestamp, price double, qty bigint, recv_ts timestamp, bar_ts timestamp, deadline timestamp, batch_id long"
+)
 
 
 def latest_prices(trades: DataFrame) -> DataFrame:

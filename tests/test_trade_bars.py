@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonescan import queries as q
+from zonescan.operators.bars import bars_from_partials, partial_bars
 from zonescan.params import INTERVALS
 from zonescan.sources import trade_bars
 from zonescan.sources.tables import read_table
@@ -54,3 +55,11 @@ def test_failed_refresh_changes_no_bar(spark, sf001, tmp_path, monkeypatch):
     assert rows(table.bars()) == before
     table.refresh(late)
     assert rows(table.bars()) == rows(q.refresh_trade_bars(spark, sf001)) != before
+
+
+def test_bars_of_every_interval_take_one_shuffle(spark, capsys):
+    trades = spark.createDataFrame([], "trade_id bigint, symbol string, ts timestamp, price double, qty bigint")
+    parts = spark.createDataFrame([], partial_bars(trades).schema)
+    for bars in bars_from_partials(parts).values():
+        bars.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1

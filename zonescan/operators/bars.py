@@ -51,30 +51,31 @@ def partial_bars(clean_trades: DataFrame) -> DataFrame:
         F.col("price").alias("close"), F.col("qty").alias("qty"), F.lit(1).cast("bigint").alias("n_trades"),
         trade_order().alias("first"), trade_order().alias("last"),
     )
-    return merge_partials(trades, "15m")
+    return trades.groupBy("symbol", "bar_ts").agg(*_merged(), F.sum("qty").alias("qty"), F.min("first").alias("first"), F.max("last").alias("last"))
 
 
-def merge_partials(parts: DataFrame, interval: str) -> DataFrame:
-    """Partial bars of ``interval`` from partial bars of the same or shorter intervals, in any number and order."""
-    return parts.groupBy("symbol", floor_ts(F.col("bar_ts"), interval).alias("bar_ts")).agg(
+def _merged() -> list[Column]:
+    return [
         F.min_by("open", "first").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "last").alias("close"),
-        F.sum("qty").alias("qty"),
         F.sum("n_trades").alias("n_trades"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-    )
+    ]
 
 
 def bars_from_partials(parts: DataFrame) -> dict[str, DataFrame]:
-    """Finished bars of every interval, each merged from those of the next shorter one."""
-    made = {}
-    for interval in INTERVALS:
-        parts = merge_partials(parts, interval)
-        made[interval] = parts.select("symbol", "bar_ts", "open", "high", "low", "close", F.col("qty").cast("double").alias("vol"), "n_trades")
-    return made
+    """Finished bars of every interval from partial bars, in any number and order.
+
+    The partial bars are dealt by symbol and week once, which serves all intervals, as none crosses a week.
+    """
+    dealt = parts.withColumn("week", floor_ts(F.col("bar_ts"), "1wk")).repartition("symbol", "week")
+    return {
+        interval: dealt.groupBy("symbol", "week", floor_ts(F.col("bar_ts"), interval).alias("start"))
+        .agg(*_merged(), F.sum("qty").cast("double").alias("vol"))
+        .select("symbol", F.col("start").alias("bar_ts"), "open", "high", "low", "close", "vol", "n_trades")
+        for interval in INTERVALS
+    }
 
 
 def bars_as_series(bars: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bars of all intervals, kept up to date as batches of trades arrive, late trades and replays included.
 
-A refresh stores two things as one version: the ids of the trades that the table didn't know yet, and the
-partial bars of just these trades.  Partial bars keep the order of the trades behind open and close, so
+A refresh stores two things as one version: the trades that the table didn't know yet, and the partial bars
+of just these trades.  Partial bars keep the order of the trades behind open and close, so
 readers merge those of all batches, however late a trade came.  Nothing stored is ever rewritten, and a
 refresh that fails half way, or is repeated, changes no bar.
 """
@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescan.operators.bars import bars_from_partials, partial_bars
-from zonescan.session import shared_dir
 from zonescan.sources.price_bars import in_window
-from zonescan.sources.trades import ingest_trades
+from zonescan.sources.trades import ingest_trades, validate
 from zonescan.sources.versioned import VersionedTable
 
 BARS, TRADES = "bars", "trades"
@@ -44,18 +43,17 @@ class TradeBarTable:
 
     def refresh(self, batch: DataFrame) -> None:
         """Take up a batch of raw trades that arrived after those of earlier batches."""
-        shared_dir(self.spark)
-        trades = ingest_trades(batch).select("trade_id", "symbol", "ts", "price", "qty")
+        trades = ingest_trades(batch, ["symbol", "ts", "price", "qty"]).drop("recv_ts")
         known = self.versions.read_all(TRADES)
         if known is not None:
             # A replay has the time of its trade, so only that span of the known trades is read.
-            first, last = trades.agg(F.min("ts"), F.max("ts")).first()
+            first, last = validate(batch).where("reason is null").agg(F.min("ts"), F.max("ts")).first()
             span = F.col("ts").between(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"))
             trades = trades.join(known.where(span).select("trade_id"), "trade_id", "left_anti")
-        new = trades.checkpoint()
+        # Sorted files let readers skip what lies outside a span of time.
+        new = self.versions.stage(trades.sortWithinPartitions("ts"), TRADES)
         if new.isEmpty():
             return
-        self.versions.stage(new.select("trade_id", "ts").repartitionByRange("ts").sortWithinPartitions("ts"), TRADES)
         self.versions.stage(partial_bars(new), BARS)
         self.versions.record()
 

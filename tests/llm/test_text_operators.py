@@ -240,6 +240,15 @@ def test_classifiers_find_held_out_texts():
         assert 0 <= toxicity.fit(one_sided).probability(np.array([0.0]))[0] <= 1
 
 
+def test_toxicity_fit_settles_where_labels_lie_far_apart():
+    draw = random.Random(1)
+    plain = [f"w{i}" for i in range(50)]
+    sample = [(" ".join(draw.choices(plain, k=40) + ["vile"] * 20 * (i % 2)).encode(), i % 2) for i in range(40)]  # made up for the test
+    model = toxicity.fit(sample, share=0.1)
+    found = model.probability(np.array([model.passages(text)[0] for text, _ in sample]))
+    assert [int(p >= 0.5) for p in found] == [label for _, label in sample]
+
+
 def test_score_columns_take_nulls(spark, odd_docs):
     train, _ = labelled("zzqx%%")
     scores = odd_docs.select(quality.score_column("text", quality.fit(train)).alias("q"), toxicity.toxicity_column("text", toxicity.fit(train)).alias("t"))

@@ -145,16 +145,33 @@ def fit(sample: list[tuple[bytes, int]], share: float | None = None) -> Toxicity
     model.volume = len(clean) / sum(len(c) * np.exp(-model.rate * h) for c, h in zip(clean, highest, strict=True))
     x = np.log1p([model.passages(t)[0] for t, _ in sample])
     importance = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
-    beta = np.array([0.0, model.offset])
-    design = np.column_stack((x, np.ones(len(x))))
-    for _ in range(50):  # logistic regression by Newton's method with a little ridge
-        p = 1 / (1 + np.exp(-design @ beta))
-        hessian = (design * (importance * p * (1 - p))[:, None]).T @ design + np.diag((1.0, 0.01))
-        beta += np.linalg.solve(hessian, design.T @ (importance * (labels - p)) - np.array((1.0, 0.01)) * beta)
-    model.slope, model.offset = float(beta[0]), float(beta[1])
+    model.slope, model.offset = _logistic(x, labels, importance, model.offset)
     return model
 
 
+def _logistic(x: np.ndarray, labels: np.ndarray, importance: np.ndarray, offset: float) -> tuple[float, float]:
+    """Slope and offset of a logistic regression with a little ridge, by Newton's method from a flat start.
+
+    A step that would worsen the fit is halved: whole steps can run away where the labels lie well apart.
+    """
+    design, ridge = np.column_stack((x, np.ones(len(x)))), np.array((1.0, 0.01))
+
+    def loss(beta: np.ndarray) -> float:
+        z = design @ beta
+        return float(importance @ (np.logaddexp(0, z) - labels * z) + ridge @ beta**2 / 2)
+
+    beta = np.array([0.0, offset])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(design @ beta, -500, 500)))
+        hessian = (design * (importance * p * (1 - p))[:, None]).T @ design + np.diag(ridge)
+        step = np.linalg.solve(hessian, design.T @ (importance * (labels - p)) - ridge * beta)
+        now = loss(beta)
+        while loss(beta + step) > now and np.abs(step).max() > 1e-9:
+            step /= 2
+        beta = beta + step
+    return float(beta[0]), float(beta[1])
+
+
 def _rate(scores: np.ndarray) -> float:
     """The positive rate at which the mean of exp(rate * score) is 1, at most MAX_RATE."""
     values, counts = np.unique(scores, return_counts=True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from zonescan.operators.bars import build_bars
@@ -87,15 +88,16 @@ def test_late_trades_are_kept_once_whatever_the_batches(spark, tmp_path):
         assert sorted(r["trade_id"] for r in spark.read.parquet(late).collect()) == want
 
 
-def test_replay_days_later_is_no_late_trade(spark, tmp_path):
+@pytest.mark.parametrize("interval", ["15m", "1h"])
+def test_replay_days_later_is_no_late_trade(spark, tmp_path, interval):
     src, late, bars = (str(tmp_path / name) for name in ("feed", "late", "bars"))
     trade = (1, "AAA", "NSE", T0, 100.0, 5, None, T0)  # invented, like its neighbour and the replay
     day = dt.timedelta(days=1)
     for rows in ([trade], [(2, "AAA", "NSE", T0 + 3 * day, 90.0, 1, None, T0 + 3 * day), (*trade[:-1], T0 + 3 * day)]):
         _write_feed(spark, rows, src)
-        feed.run_finished_bars(spark, src, bars, str(tmp_path / "ck"), late_table=late)
+        feed.run_finished_bars(spark, src, bars, str(tmp_path / "ck"), interval=interval, late_table=late)
     _end_marker(spark, src)
-    feed.run_finished_bars(spark, src, bars, str(tmp_path / "ck"), late_table=late)
+    feed.run_finished_bars(spark, src, bars, str(tmp_path / "ck"), interval=interval, late_table=late)
     assert spark.read.parquet(late).count() == 0
     assert sorted(map(tuple, spark.read.parquet(bars).select("close", "n_trades").collect())) == [(90.0, 1), (100.0, 1)]
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,33 @@ def test_trade_stamped_in_the_future_closes_no_bar(spark, tmp_path):
     assert list(map(tuple, got.collect())) == [(100.0, 101.0, 2)]
 
 
+def test_trades_printed_once_in_time_are_not_stored(spark, tmp_path):
+    src, bars, state = (str(tmp_path / name) for name in ("feed", "bars", "state"))
+    second = dt.timedelta(seconds=1)
+    _write_feed(spark, [(i, "AAA", "NSE", T0 + i * second, 100.0, 1, None, T0 + i * second) for i in range(6400)], src)  # invented
+    _end_marker(spark, src)
+    feed.run_finished_bars(spark, src, bars, state)
+    assert spark.read.parquet(bars).agg(F.sum("n_trades")).first()[0] == 6400
+    files = [str(f) for f in (tmp_path / "state").rglob("*.parquet") if f.is_file()]
+    assert sum(spark.read.parquet(f).count() for f in files) < 200
+
+
+def test_repeated_ids_are_found_whatever_their_number(spark):
+    def blocks(ids):
+        rows = [(i, T0, T0) for i in ids]
+        return feed.id_blocks(spark.createDataFrame(rows, "trade_id bigint, bar_ts timestamp, recv_ts timestamp"))
+
+    top = 2**63 - 1
+    ids = [-top - 1, -65, -65, -64, -1, 0, 0, 1, 63, 64, 64, 127, 128, 1000, 1000, top, top]
+    twice = {i for i, n in Counter(ids).items() if n > 1}
+    assert {tuple(r) for r in feed.repeated_ids(blocks(ids), None).collect()} == {(i, False) for i in twice}
+    earlier = blocks([-1, 64, 65, 5000]).unionByName(blocks([-1, 128]))
+    got = dict(map(tuple, feed.repeated_ids(blocks(ids), earlier).collect()))
+    assert got == {i: i in (-1, 64, 128) for i in twice | {-1, 128}}
+    # Of ids given three times or more, the whole block may be named, but none is missed.
+    assert {7, 9} <= {r["trade_id"] for r in feed.repeated_ids(blocks([7, 7, 7, 8, 9, 9, 9, 9, 9]), None).collect()}
+
+
 def test_stream_bars_with_ample_lateness_equal_batch_bars(spark, tmp_path):
     rows = _trades(2)
     src = str(tmp_path / "feed")

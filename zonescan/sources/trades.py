@@ -25,9 +25,8 @@ def clean_symbol(raw: Column) -> Column:
 
 def rejection_reason(symbol: Column, price: Column, qty: Column) -> Column:
     """First broken rule of a raw print: 'symbol', 'price' or 'qty'; NULL for a valid print."""
-    sym = clean_symbol(symbol)
     return (
-        F.when(sym.isNull() | (sym == ""), F.lit("symbol"))
+        F.when(symbol.isNull() | (strip_text(symbol) == ""), F.lit("symbol"))
         .when(price.isNull() | F.isnan(price) | (price <= 0), F.lit("price"))
         .when(qty.isNull() | (qty <= 0), F.lit("qty"))
     )
@@ -79,7 +78,11 @@ def settle(trades: DataFrame) -> DataFrame:
 
 def ingest_trades(trades: DataFrame, content: list[str] = _CONTENT) -> DataFrame:
     """Clean trades: valid prints, one row per trade_id, with its earliest ``recv_ts`` and the ``content`` columns."""
-    valid = validate(trades).filter(F.col("reason").isNull())
+    return first_prints(validate(trades).filter(F.col("reason").isNull()), content)
+
+
+def first_prints(valid: DataFrame, content: list[str]) -> DataFrame:
+    """One row per trade_id of valid prints: the ``content`` of its earliest arrival and that ``recv_ts``."""
     return valid.groupBy("trade_id").agg(
         F.min_by(F.struct(*content), F.col("recv_ts")).alias("t"),
         F.min("recv_ts").alias("recv_ts"),

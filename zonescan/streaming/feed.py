@@ -10,14 +10,15 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescan.functions.text import BAR_MICROS, floor_ts, shift_ts
 from zonescan.operators.bars import build_bars
+from zonescan.operators.joins import broadcast_if_small
 from zonescan.plans.alerts import touching_trades
 from zonescan.sources.tables import TRADES
-from zonescan.sources.trades import clean_symbol, ingest_trades, rejection_reason
+from zonescan.sources.trades import clean_symbol, first_prints, rejection_reason
 from zonescan.sources.versioned import VersionedTable
 
 DEFAULT_LATENESS_SECONDS = 3600
@@ -43,19 +44,32 @@ def _valid(trades: DataFrame) -> DataFrame:
     )
 
 
-def new_trades(prints: DataFrame, earlier: DataFrame | None, lateness_seconds: int = DEFAULT_LATENESS_SECONDS, interval: str = "15m") -> DataFrame:
-    """Valid trades of a batch that aren't among the ``earlier`` ones, each once, with the start and deadline of their bar.
+def id_blocks(prints: DataFrame) -> DataFrame:
+    """The trade ids of valid prints in blocks of 64 neighbours, one bit each, with the times of the block.
 
-    The deadline is the time by which a trade has to arrive to count: the end of its bar plus the allowed lateness.
+    ``ids`` has the bits of all ids, ``twice`` those of ids that occur more than once.  Ids are mostly given in
+    order, so the blocks are few.  Where an id occurs three times or more, ``twice`` has its whole block.
     """
-    trades = ingest_trades(prints, ["symbol", "ts", "price", "qty"])
-    if earlier is not None:
-        # A replay has the time of its trade, so only that span of the earlier trades is read.
-        first, last = _valid(prints).agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-        span = F.col("ts").between(*(F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last)))
-        trades = trades.join(earlier.where(span).select("trade_id"), "trade_id", "left_anti")
-    bar_ts = floor_ts(F.col("ts"), interval)
-    return trades.withColumn("bar_ts", bar_ts).withColumn("deadline", shift_ts(bar_ts, BAR_MICROS[interval] + lateness_seconds * 1_000_000))
+    bit = F.expr("shiftleft(1L, cast(trade_id & 63 as int))")
+    blocks = prints.groupBy(F.shiftright("trade_id", 6).alias("block")).agg(
+        F.bit_or(bit).alias("ids"), F.bit_xor(bit).alias("odd"), F.count(F.lit(1)).alias("n"),
+        F.min("bar_ts").alias("first"), F.max("bar_ts").alias("last"), F.max(F.least("bar_ts", "recv_ts")).alias("clock"),
+    )
+    even = F.col("ids").bitwiseAND(F.bitwise_not("odd"))
+    twice = F.when(F.bit_count("ids") + F.bit_count(even) == F.col("n"), even).otherwise(F.col("ids"))
+    return blocks.select("block", "ids", twice.alias("twice"), "first", "last", "clock")
+
+
+def repeated_ids(blocks: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Trade ids that occur more than once in a batch, or in ``earlier`` ones too, which sets ``known``."""
+    if earlier is None:
+        blocks = blocks.withColumn("known", F.lit(0).cast("bigint"))
+    else:
+        known = earlier.groupBy("block").agg(F.bit_or("ids").alias("known"))
+        blocks = blocks.join(known, "block", "left").withColumn("known", F.coalesce(F.col("ids").bitwiseAND(F.col("known")), F.lit(0)))
+    repeated = F.col("twice").bitwiseOR(F.col("known"))
+    bits = blocks.where(repeated != 0).withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(F.getbit(repeated, F.col("bit")) == 1)
+    return bits.select((F.col("block") * 64 + F.col("bit")).alias("trade_id"), (F.getbit("known", F.col("bit")) == 1).alias("known"))
 
 
 def run_finished_bars(
@@ -70,34 +84,54 @@ def run_finished_bars(
     """Append finished bars (by default of 15 minutes) of a trade feed to the Parquet table ``bar_table``.
 
     ``source`` is the feed's folder or a stream of trades.  A trade counts when it first arrives by its bar's
-    deadline; with ``late_table``, the others are appended there, each once.  A bar is written once it can no
-    longer change: when the feed's clock has passed its deadline.  The clock is the latest bar start among valid
-    trades, never ahead of their arrival, so a print with a broken price or a time in the future closes no bar.
-
-    Each batch stores its new trades next to the checkpoint, where later batches find the trades of open bars
-    and recognise replays.  All tables have a ``batch_id=<n>`` folder per batch, which a batch repeated after a
-    restart writes again.
+    deadline, the end of the bar plus the allowed lateness; with ``late_table``, the others are appended there,
+    each once.  A bar is written once it can no longer change: when the feed's clock has passed its deadline.
+    The clock is the latest bar start among valid trades, never ahead of their arrival, so a print with a broken
+    price or a time in the future closes no bar.
+
+    Most trades are printed once and in time, and go straight from the feed into their bars.  The others are
+    set apart: each batch stores, next to the checkpoint, its repeated and late trades and those of open bars,
+    each once, and the ids it had, by which later batches recognise replays.  All tables have a
+    ``batch_id=<n>`` folder per batch, which a batch repeated after a restart writes again.
     """
     trades = trade_stream(spark, source) if isinstance(source, str) else source
-    stored, clocks = os.path.join(checkpoint, "trades"), os.path.join(checkpoint, "clock")
+    seen, apart, clocks = (os.path.join(checkpoint, name) for name in ("seen", "apart", "clock"))
+    content = ["symbol", "ts", "price", "qty", "bar_ts", "deadline"]
+    late = F.col("recv_ts") > F.col("deadline")
 
     def take_up(batch: DataFrame, batch_id: int) -> None:
         folder = f"batch_id={batch_id}"
         before = spark.read.parquet(os.path.join(clocks, f"batch_id={batch_id - 1}")).first()["clock"] if batch_id else None
-        earlier = spark.read.schema(FEED_TRADES).parquet(stored).where(F.col("batch_id") < batch_id) if batch_id else None
-        new_trades(batch, earlier, lateness_seconds, interval).write.mode("overwrite").parquet(os.path.join(stored, folder))
-
-        new = spark.read.parquet(os.path.join(stored, folder))
-        latest = new.agg(F.max(F.unix_micros(F.least("bar_ts", "recv_ts")))).first()[0]
+        prints = _valid(batch).withColumn("bar_ts", floor_ts(F.col("ts"), interval))
+        prints = prints.withColumn("deadline", shift_ts(F.col("bar_ts"), BAR_MICROS[interval] + lateness_seconds * 1_000_000))
+        prints = prints.select("trade_id", *content, "recv_ts")
+
+        # Sorted files let readers skip what lies outside a span of time.
+        id_blocks(prints).sortWithinPartitions("first").write.mode("overwrite").parquet(os.path.join(seen, folder))
+        blocks = spark.read.schema(ID_BLOCKS).parquet(os.path.join(seen, folder))
+        first, last, latest = blocks.agg(*(F.unix_micros(c) for c in (F.min("first"), F.max("last"), F.max("clock")))).first()
         clock = max((c for c in (before, latest) if c is not None), default=None)
-        closed = F.col("deadline") < F.timestamp_micros(F.lit(clock).cast("bigint"))
+
+        # A replay has the time of its trade, so only that span of the earlier trades is read.
+        span = (F.col("first") <= _instant(last)) & (F.col("last") >= _instant(first))
+        earlier = spark.read.schema(f"{ID_BLOCKS}, batch_id long").parquet(seen).where((F.col("batch_id") < batch_id) & span) if batch_id else None
+        ids = repeated_ids(blocks, earlier).persist()
+        repeated = broadcast_if_small(ids, REPEATED_BROADCAST_ROWS)
+
+        new = prints.join(repeated, "trade_id", "left").where("known is null or not known")
+        kept = new.where(F.col("known").isNotNull() | F.col("trade_id").isNull() | late | (F.col("deadline") >= _instant(clock)))
+        first_prints(kept, content).write.mode("overwrite").parquet(os.path.join(apart, folder))
+        stored = spark.read.schema(f"{SET_APART}, batch_id long").parquet(apart)
+
+        closed = F.col("deadline") < _instant(clock)
         if before is not None:
-            closed &= F.col("deadline") >= F.timestamp_micros(F.lit(before))
-        known = spark.read.schema(FEED_TRADES).parquet(stored).where(F.col("batch_id") <= batch_id)
-        counted = known.where(closed & (F.col("recv_ts") <= F.col("deadline")))
+            closed &= F.col("deadline") >= _instant(before)
+        straight = prints.where(closed & ~late & F.col("trade_id").isNotNull()).join(repeated, "trade_id", "left_anti")
+        counted = straight.unionByName(stored.where((F.col("batch_id") <= batch_id) & closed & ~late).drop("batch_id"))
         build_bars(counted, interval).write.mode("overwrite").parquet(os.path.join(bar_table, folder))
         if late_table:
-            new.where(F.col("recv_ts") > F.col("deadline")).write.mode("overwrite").parquet(os.path.join(late_table, folder))
+            stored.where((F.col("batch_id") == batch_id) & late).drop("batch_id").write.mode("overwrite").parquet(os.path.join(late_table, folder))
+        ids.unpersist()
         spark.createDataFrame([(clock,)], "clock bigint").coalesce(1).write.mode("overwrite").parquet(os.path.join(clocks, folder))
 
     query = (
@@ -106,9 +140,14 @@ def run_finished_bars(
     query.awaitTermination()
 
 
-FEED_TRADES = (
-    "trade_id bigint, symbol string, ts timestamp, price double, qty bigint, recv_ts timestamp, bar_ts timestamp, deadline timestamp, batch_id long"
-)
+ID_BLOCKS = "block bigint, ids bigint, twice bigint, first timestamp, last timestamp, clock timestamp"
+SET_APART = "trade_id bigint, symbol string, ts timestamp, price double, qty bigint, bar_ts timestamp, deadline timestamp, recv_ts timestamp"
+# Ids of repeated trades up to this many (about 30 bytes each) are broadcast to the trades.
+REPEATED_BROADCAST_ROWS = 5_000_000
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
 def latest_prices(trades: DataFrame) -> DataFrame:
